@@ -87,11 +87,14 @@ def decode_transactions(records: DataFrame) -> DataFrame:
     cols = _dialect_columns(decoded, is_es, TX_FIELDS, TX_KEYS_EN, TX_KEYS_ES)
     wrong = _wrong_type(decoded, is_es, TX_KEYS_EN, TX_KEYS_ES)
     keep = [c for c in records.columns if c not in cols and c not in ("is_corrupt", "is_object")]
-    return parsed.select(
-        *keep,
-        *[cols[f].alias(f) for f in TX_FIELDS],
-        (~decoded.is_object | wrong).alias("is_corrupt"),
-        decoded.is_object.alias("is_object"),
+    return J.settle(
+        parsed,
+        keep,
+        {
+            **{f: cols[f] for f in TX_FIELDS},
+            "is_corrupt": ~decoded.is_object | wrong,
+            "is_object": decoded.is_object,
+        },
     )
 
 
@@ -109,9 +112,7 @@ def decode_decisions(records: DataFrame) -> DataFrame:
     is_es = F.coalesce(F.col("topic") == F.lit(DECISION_TOPIC_ES), F.lit(False))
     cols = _dialect_columns(decoded, is_es, fields, DECISION_KEYS_EN, DECISION_KEYS_ES)
     keep = [c for c in records.columns if c not in cols and c not in ("event_time", "is_object")]
-    out = parsed.select(
-        *keep, *[cols[f].alias(f) for f in fields], decoded.is_object.alias("is_object")
-    )
+    out = J.settle(parsed, keep, {**{f: cols[f] for f in fields}, "is_object": decoded.is_object})
     return out.withColumn("event_time", event_time(F.col("timestamp")))
 
 
@@ -129,14 +130,16 @@ def decode_window_stats(records: DataFrame) -> DataFrame:
     )
     is_es = F.coalesce(F.col("topic") == F.lit(STATS_TOPIC_ES), F.lit(False))
     cols = _dialect_columns(decoded, is_es, fields, STATS_KEYS_EN, STATS_KEYS_ES)
-    typed = parsed.select(
-        "seq",
-        "topic",
-        cols["window_start"].alias("start_text"),
-        cols["window_end"].alias("end_text"),
-        cols["total_transactions"].alias("total_transactions"),
-        *[cols[f].alias(f) for f in ("total_amount", "avg_amount", "min_amount", "max_amount")],
-        F.coalesce(cols["rejected_count"], F.lit(0).cast("bigint")).alias("rejected_count"),
+    typed = J.settle(
+        parsed,
+        ["seq", "topic"],
+        {
+            "start_text": cols["window_start"],
+            "end_text": cols["window_end"],
+            "total_transactions": cols["total_transactions"],
+            **{f: cols[f] for f in ("total_amount", "avg_amount", "min_amount", "max_amount")},
+            "rejected_count": F.coalesce(cols["rejected_count"], F.lit(0).cast("bigint")),
+        },
     )
     return typed.select(
         "seq",

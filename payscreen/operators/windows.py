@@ -65,6 +65,7 @@ def stream_window_stats(
     duration: str = WINDOW,
     watermark: str = WATERMARK,
     slide: str | None = None,
+    dedupe: bool = True,
 ) -> DataFrame:
     """Window statistics of a stream, each window emitted once when it closes.
 
@@ -72,11 +73,13 @@ def stream_window_stats(
     append mode a window is emitted when the watermark passes its end, and
     rows arriving for a closed window are dropped. Copies of one record (same
     ``seq``) are counted once: they are removed per window with the same
-    watermark, so that state is evicted together with the window's.
+    watermark, so that state is evicted together with the window's. Pass
+    ``dedupe=False`` for input whose rows are all distinct records.
     """
     timed = df.filter(F.col("event_time").isNotNull()).withWatermark("event_time", watermark)
     win = F.window("event_time", duration, slide) if slide else F.window("event_time", duration)
-    once = timed.withColumn("window", win).dropDuplicates(["seq", "window"])
+    windowed = timed.withColumn("window", win)
+    once = windowed.dropDuplicates(["seq", "window"]) if dedupe else windowed
     return _flatten(once.groupBy("window").agg(*measures()))
 
 

@@ -53,16 +53,27 @@ def _work(spark: SparkSession, work: str | None, name: str) -> str:
     return work or new_run_dir(spark, name)
 
 
+def spread(records: DataFrame, tasks: int | None = None) -> DataFrame:
+    """Hash-partition stream records by ``seq`` over ``tasks`` tasks (default:
+    the cluster's parallelism) so decoding uses every core even when a
+    micro-batch comes from a few large files. Pass ``tasks=0`` for sources
+    that already split finely (many files, or Kafka with ``minPartitions``)."""
+    n = records.sparkSession.sparkContext.defaultParallelism if tasks is None else tasks
+    return records.repartition(n, "seq") if n else records
+
+
 def classified_stream(
     spark: SparkSession,
     folder: str,
     topics: list[str] | None = None,
     table: str | None = "tx_messages",
+    tasks: int | None = None,
 ) -> DataFrame:
     """Landed transaction records as a classified stream (copies not removed)."""
     records = read_landed_stream(spark, folder, table)
     if topics:
         records = records.filter(F.col("topic").isin(*topics))
+    records = spread(records, tasks)
     decoded = decode.decode_transactions(records).select(*TX_COLUMNS)
     return classify(decoded)
 
@@ -349,6 +360,36 @@ def start_monitor(
     return queries
 
 
+def late_rows_by_trigger(
+    spark: SparkSession,
+    source: str,
+    work: str | None = None,
+    files_per_trigger: int = 1,
+    table: str | None = None,
+) -> DataFrame:
+    """Per trigger of the one-minute statistics stream: rows read, rows
+    dropped because their window had closed, and the watermark in force.
+
+    ``source`` holds landed files in arrival order; each trigger takes
+    ``files_per_trigger`` of them. The figures come from the query's progress
+    reports, one small row per trigger.
+    """
+    root = _work(spark, work, "late-rows")
+    records = read_landed_stream(spark, source, table, files_per_trigger)
+    classified = classify(decode.decode_transactions(records).select(*TX_COLUMNS))
+    stats = W.stream_window_stats(classified)
+    spark.conf.set("spark.sql.streaming.numRecentProgressUpdates", "100000")
+    q = sinks.start_file_sink(stats, f"{root}/stats", f"{root}/_checkpoints/stats", "late_rows")
+    sinks.await_all([q])
+    rows = []
+    for p in q.recentProgress:
+        dropped = sum(op.numRowsDroppedByWatermark for op in p.stateOperators)
+        rows.append((p.batchId, p.numInputRows, dropped, p.eventTime.get("watermark")))
+    schema = "batch_id bigint, input_rows bigint, dropped_rows bigint, watermark string"
+    out = spark.createDataFrame(rows, schema)
+    return out.withColumn("watermark", F.to_timestamp("watermark")).orderBy("batch_id")
+
+
 def run_monitor(spark: SparkSession, source: str, work: str, dialect: str, table: str | None = "tx_messages") -> None:
     sinks.await_all(start_monitor(spark, source, work, dialect, table))
 
