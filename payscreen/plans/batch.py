@@ -14,7 +14,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from payscreen.operators import analytics, decode, encode, feed, ledger, quality, sessions, sketches
+from payscreen.operators import analytics, decode, encode, feed, ledger, profiles, quality, sessions, sketches
 from payscreen.operators import windows as W
 from payscreen.operators.classify import classify
 from payscreen.schemas import AMOUNT_THRESHOLD, FEED_SIZE, TX_FIELDS
@@ -198,6 +198,16 @@ def approx_top_customers(spark: SparkSession, folder: str) -> DataFrame:
     return sketches.heavy_hitters(transactions(spark, folder))
 
 
+def customer_behaviour_segments(spark: SparkSession, folder: str) -> DataFrame:
+    """Customers clustered into behaviour segments by k-means."""
+    return profiles.behaviour_segments(transactions(spark, folder))
+
+
+def amount_anomaly_scoring(spark: SparkSession, folder: str) -> DataFrame:
+    """Every transaction scored against its customer's usual amounts."""
+    return profiles.amount_anomalies(transactions(spark, folder))
+
+
 # --- data quality -------------------------------------------------------------
 
 
