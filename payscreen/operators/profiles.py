@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from payscreen.functions import rules
 from payscreen.schemas import AMOUNT_THRESHOLD
+from payscreen.session import reuse
 
 FEATURES = ["log_transactions", "median_amount_log", "rejection_rate", "banks"]
 
@@ -43,6 +44,8 @@ def behaviour_segments(classified: DataFrame, k: int = 4, seed: int = 7) -> Data
     amount, the rejection rate and the bank spread, each scaled to unit
     variance so no single one dominates the distance.
     """
+    # Scaling and k-means each pass over the features several times; keep the
+    # one-row-per-customer table once rather than decoding the messages again.
     feats = customer_features(classified).select(
         "customer",
         "transactions",
@@ -52,6 +55,7 @@ def behaviour_segments(classified: DataFrame, k: int = 4, seed: int = 7) -> Data
         F.log1p("transactions").alias("log_transactions"),
         F.log1p(F.greatest(F.coalesce("median_amount", F.lit(0.0)), F.lit(0.0))).alias("median_amount_log"),
     )
+    feats = reuse(feats)
     vectors = VectorAssembler(inputCols=FEATURES, outputCol="raw").transform(feats)
     scaled = StandardScaler(inputCol="raw", outputCol="features", withMean=True).fit(vectors).transform(vectors)
     model = KMeans(k=k, seed=seed, featuresCol="features", predictionCol="segment").fit(scaled)
@@ -80,7 +84,12 @@ def amount_anomalies(
     amounts the fixed threshold accepts, which the screening rule alone misses.
     """
     amount = F.col("amount")
-    usable = classified.filter(F.col("customer").isNotNull() & _finite(amount))
+    # Three passes read the transactions (median, deviation, scoring); keep
+    # the four needed columns once instead of decoding the messages thrice.
+    classified = reuse(
+        classified.filter(F.col("customer").isNotNull()).select("seq", "customer", "amount", "status")
+    )
+    usable = classified.filter(_finite(amount))
     centre = usable.groupBy("customer").agg(
         F.percentile_approx("amount", 0.5, 10000).alias("median_amount"),
         F.count(F.lit(1)).alias("history"),
@@ -92,7 +101,7 @@ def amount_anomalies(
         .agg(F.percentile_approx(F.abs(F.col("amount") - F.col("median_amount")), 0.5, 10000).alias("mad"))
     )
     profile = centre.join(spread, "customer")
-    scored = classified.filter(F.col("customer").isNotNull()).join(profile, "customer", "left")
+    scored = classified.join(profile, "customer", "left")
     enough = (F.col("history") >= F.lit(min_history)) & (F.col("mad") > 0)
     score = F.when(enough & _finite(amount), F.abs(amount - F.col("median_amount")) / (F.lit(1.4826) * F.col("mad")))
     return scored.select(

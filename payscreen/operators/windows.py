@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from payscreen.functions import rules
 from payscreen.schemas import ALERT_LIMIT, WATERMARK, WINDOW
+from payscreen.session import reuse
 
 STAT_COLUMNS = [
     "window_start",
@@ -107,7 +108,8 @@ def alert_runs(alerts_df: DataFrame, bucket: str = "1 day") -> DataFrame:
     window per bucket); runs that touch a bucket boundary are then chained
     across buckets. Only those boundary runs, at most two per bucket, meet in
     one ordered pass, so that pass grows with the covered time span, not with
-    the data.
+    the data. The local runs are checkpointed, so the upstream statistics are
+    computed once.
     """
     a = alerts_df.select("window_start", "window_end", "rejected_count").withColumn(
         "bucket", F.window("window_start", bucket).getField("start")
@@ -123,6 +125,9 @@ def alert_runs(alerts_df: DataFrame, bucket: str = "1 day") -> DataFrame:
         F.count(F.lit(1)).alias("minutes"),
         F.sum("rejected_count").alias("rejected_total"),
     )
+    # Local runs feed both the chaining pass and the final merge; materialise
+    # them once so the alerts (and everything upstream) are computed once.
+    local = reuse(local)
     bucket_end = F.window("run_start", bucket).getField("end")
     edge = local.withColumn(
         "touches_edge",

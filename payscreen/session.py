@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def use_utc(spark: SparkSession) -> SparkSession:
@@ -35,3 +35,17 @@ def shared_root(spark: SparkSession) -> str:
 def new_run_dir(spark: SparkSession, name: str) -> str:
     """A fresh folder under the shared root for one run of a named job."""
     return f"{shared_root(spark)}/payscreen/{name}-{uuid.uuid4().hex[:12]}"
+
+
+def reuse(df: DataFrame) -> DataFrame:
+    """Materialise ``df`` once, reliably, for jobs that read it several times.
+
+    Uses ``DataFrame.checkpoint``, which writes to the shared checkpoint folder
+    and cuts the lineage: later reads neither repeat the upstream work (such
+    as decoding every message again) nor depend on executors that may be lost.
+    """
+    spark = df.sparkSession
+    sc = spark.sparkContext
+    if sc.getCheckpointDir() is None:
+        sc.setCheckpointDir(f"{shared_root(spark)}/payscreen/checkpoints")
+    return df.checkpoint(eager=True)
