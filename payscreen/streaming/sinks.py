@@ -46,6 +46,31 @@ def start_file_sink(
     return writer.start()
 
 
+def start_kafka_sink(
+    messages: DataFrame,
+    servers: str,
+    checkpoint: str,
+    name: str,
+    available_now: bool = False,
+) -> StreamingQuery:
+    """Publish messages (columns ``topic``, ``key``, ``value``) to Kafka.
+
+    Needs the Spark Kafka connector. Kafka delivery is at least once, so
+    consumers de-duplicate by the record's ``seq`` or key.
+    """
+    out = messages.select(
+        "topic", F.col("key").cast("binary").alias("key"), F.col("value").cast("binary").alias("value")
+    )
+    writer = (
+        out.writeStream.format("kafka")
+        .queryName(name)
+        .option("kafka.bootstrap.servers", servers)
+        .option("checkpointLocation", checkpoint)
+    )
+    writer = writer.trigger(availableNow=True) if available_now else writer
+    return writer.start()
+
+
 def start_batches(
     df: DataFrame,
     handle: Callable[[DataFrame, int], None],
