@@ -110,17 +110,25 @@ def read_batch_folders(spark: SparkSession, path: str, schema) -> DataFrame:
 
 
 def await_all(queries: list[StreamingQuery]) -> None:
-    """Wait for every query; if one fails, stop the others and raise its error."""
+    """Wait until every query ends; as soon as one fails, stop the others and
+    raise its error, so a job never keeps running with an output missing."""
+    if not queries:
+        return
+    manager = SparkSession.active().streams
+    running = list(queries)
     try:
-        for q in queries:
-            q.awaitTermination()
+        while running:
+            manager.awaitAnyTermination()
+            manager.resetTerminated()
+            for q in list(running):
+                if q.exception() is not None:
+                    raise RuntimeError(f"streaming output {q.name} failed: {q.exception()}")
+                if not q.isActive:
+                    running.remove(q)
     finally:
-        errors = [q.exception() for q in queries if q.exception() is not None]
         for q in queries:
             if q.isActive:
                 q.stop()
-    if errors:
-        raise RuntimeError(f"streaming output failed: {errors[0]}")
 
 
 def feed_snapshots(path: str, n: int = FEED_SIZE) -> Callable[[DataFrame, int], None]:

@@ -126,3 +126,23 @@ def test_ledger_table_reads_while_batches_land(spark, scratch):
     tx = streams.classify(streams.decode.decode_transactions(rows).select(*streams.TX_COLUMNS))
     ledger_table.append_batch(tx, path, 0)
     assert ledger_table.read(spark, path).count() == 1
+
+
+def test_one_failing_output_stops_the_job(spark, scratch):
+    land(spark, f"{scratch}/in", f3_messages())
+    classified = streams.classified_stream(spark, f"{scratch}/in", table=None)
+
+    def broken(batch, batch_id):
+        raise ValueError("output store unavailable")
+
+    healthy = sinks.start_file_sink(
+        classified.select("seq"), f"{scratch}/ok", f"{scratch}/cp_ok", "healthy", available_now=False
+    )
+    failing = sinks.start_batches(classified, broken, f"{scratch}/cp_bad", "failing", available_now=False)
+    try:
+        sinks.await_all([healthy, failing])
+        raised = False
+    except RuntimeError:
+        raised = True
+    assert raised
+    assert not healthy.isActive and not failing.isActive
