@@ -13,6 +13,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.errors import StreamingQueryException
 from pyspark.sql.streaming import StreamingQuery
 
 from payscreen.operators import feed
@@ -118,7 +119,10 @@ def await_all(queries: list[StreamingQuery]) -> None:
     running = list(queries)
     try:
         while running:
-            manager.awaitAnyTermination()
+            try:
+                manager.awaitAnyTermination()
+            except StreamingQueryException:
+                pass
             manager.resetTerminated()
             for q in list(running):
                 if q.exception() is not None:
