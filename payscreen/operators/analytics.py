@@ -138,6 +138,20 @@ def decision_status_mismatch(decisions: DataFrame, threshold: float = AMOUNT_THR
     )
 
 
+def bank_daily_rejections(classified: DataFrame) -> DataFrame:
+    """Per sending bank and UTC day: transactions, rejections and rejected amount."""
+    rejected = rules.is_rejected(F.col("status"))
+    return (
+        classified.filter(F.col("event_time").isNotNull())
+        .groupBy("source_entity", F.to_date("event_time").alias("day"))
+        .agg(
+            F.count(F.lit(1)).alias("transactions"),
+            F.count_if(rejected).alias("rejected_count"),
+            F.sum(F.when(rejected, F.col("amount"))).alias("rejected_amount"),
+        )
+    )
+
+
 def decisions_by_entity_hour(decisions: DataFrame) -> DataFrame:
     """Published decisions per hour, sending bank and status: count and amount."""
     return (

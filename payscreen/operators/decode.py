@@ -25,8 +25,6 @@ from payscreen.schemas import (
     TX_TOPIC_ES,
 )
 
-ENVELOPE_COLUMNS = ["seq", "topic", "msg_partition", "msg_offset", "msg_time", "msg_key", "value"]
-
 _KIND = {
     "amount": J.DOUBLE,
     "total_transactions": J.LONG,

@@ -182,6 +182,11 @@ def customer_sessions(spark: SparkSession, folder: str) -> DataFrame:
     return sessions.sessions(transactions(spark, folder))
 
 
+def bank_daily_rejections(spark: SparkSession, folder: str) -> DataFrame:
+    """Per sending bank and UTC day: transactions, rejections and rejected amount."""
+    return analytics.bank_daily_rejections(transactions(spark, folder))
+
+
 def customer_hourly_alerts(spark: SparkSession, folder: str) -> DataFrame:
     return analytics.customer_hourly_alerts(transactions(spark, folder))
 

@@ -121,7 +121,3 @@ WINDOW_STATS = T.StructType(
     ]
 )
 
-
-def spanish_names(fields: dict[str, list[str]]) -> dict[str, str]:
-    """Map our column names to the first wire key of a dialect."""
-    return {ours: keys[0] for ours, keys in fields.items()}

@@ -72,3 +72,15 @@ def append_batch(batch: DataFrame, path: str, batch_id: int) -> None:
         return
     rows = latest_per_key(batch.select(*LEDGER_COLUMNS))
     rows.write.mode("overwrite").parquet(f"{path}/changes/{BATCH}{batch_id}")
+
+
+def compact(spark: SparkSession, path: str) -> DataFrame:
+    """Fold the change log into a new snapshot and return it.
+
+    Readers keep working throughout: the old snapshot and the change log stay
+    in place, and re-applying the folded changes on read changes nothing.
+    """
+    snaps = _snapshots(spark, path)
+    target = f"{path}/{SNAPSHOT}{snaps[-1] + 1}"
+    read(spark, path).write.mode("overwrite").parquet(target)
+    return spark.read.schema(LEDGER).parquet(target)

@@ -35,6 +35,8 @@ def test_ledger_ignores_batch_split_and_retries(spark, scratch):
         ledger_table.append_batch(batch, path, batch_id)
         ledger_table.append_batch(batch, path, batch_id)
     assert sorted(r.seq for r in ledger_table.read(spark, path).collect()) == [2, 3, 4, 5]
+    assert sorted(r.seq for r in ledger_table.compact(spark, path).collect()) == [2, 3, 4, 5]
+    assert sorted(r.seq for r in ledger_table.read(spark, path).collect()) == [2, 3, 4, 5]
 
 
 def test_upsert_into_stored_ledger_and_summary(spark, scratch):

@@ -103,3 +103,24 @@ def test_window_stats_messages(spark, folder):
         assert _naive(g.window_start) == s["window_start"] and _naive(g.window_end) == s["window_end"]
         for c in ["total_transactions", "total_amount", "avg_amount", "min_amount", "max_amount", "rejected_count"]:
             assert _same(g[c], s[c]), (s["seq"], c, g[c], s[c])
+
+
+def test_bank_daily_rejections(spark, folder, tx):
+    want = {}
+    for t in tx:
+        if t["event_time"] is None:
+            continue
+        key = (t["source_entity"], t["event_time"].date())
+        w = want.setdefault(key, [0, 0, []])
+        w[0] += 1
+        if t["status"] == "Rechazada":
+            w[1] += 1
+            if t["amount"] is not None:
+                w[2].append(t["amount"])
+    got = {(r.source_entity, r.day): r for r in batch.bank_daily_rejections(spark, folder).collect()}
+    assert set(got) == set(want)
+    for key, (n, rejected, amounts) in want.items():
+        g = got[key]
+        assert (g.transactions, g.rejected_count) == (n, rejected)
+        expected = None if not amounts else (float("nan") if any(map(math.isnan, amounts)) else math.fsum(amounts))
+        assert (g.rejected_amount is None and expected is None) or _same(g.rejected_amount, expected)
