@@ -124,3 +124,91 @@ def test_bank_daily_rejections(spark, folder, tx):
         assert (g.transactions, g.rejected_count) == (n, rejected)
         expected = None if not amounts else (float("nan") if any(map(math.isnan, amounts)) else math.fsum(amounts))
         assert (g.rejected_amount is None and expected is None) or _same(g.rejected_amount, expected)
+
+
+def test_alerts_from_published_statistics(spark, folder):
+    stats = ref.window_stats_messages(folder)
+    want = sorted(s["seq"] for s in stats if s["rejected_count"] > 5)
+    assert sorted(r.seq for r in batch.alerts_from_messages(spark, folder).collect()) == want
+    latest = {}
+    for s in stats:
+        if s["window_start"] is not None:
+            latest[s["window_start"]] = s
+    dedup = sorted(s["seq"] for s in latest.values() if s["rejected_count"] > 5)
+    assert sorted(r.seq for r in batch.alert_log_dedup(spark, folder).collect()) == dedup
+
+
+def test_stats_reconciliation(spark, folder, tx):
+    latest = {}
+    for s in ref.window_stats_messages(folder):
+        if s["window_start"] is not None:
+            latest[s["window_start"]] = s
+    computed = {}
+    for t in tx:
+        if t["event_time"] is not None:
+            c = computed.setdefault(t["event_time"].replace(second=0, microsecond=0), [0, 0])
+            c[0] += 1
+            c[1] += t["status"] == "Rechazada"
+    got = {_naive(r.window_start): r.status for r in batch.stats_reconciliation(spark, folder).collect()}
+    assert set(got) == set(latest) | set(computed)
+    for w, status in got.items():
+        p, c = latest.get(w), computed.get(w)
+        if c is None:
+            assert status == "missing_computed"
+        elif p is None:
+            assert status == "missing_published"
+        elif p["total_transactions"] == c[0] and p["rejected_count"] == c[1]:
+            assert status == "match"
+        else:
+            assert status == "mismatch"
+
+
+def test_validation_flags_and_summary(spark, folder, tx):
+    got = {r.seq: r for r in batch.validate_transactions(spark, folder).collect()}
+    for t in tx:
+        g = got[t["seq"]]
+        a = t["amount"]
+        flags = {
+            "bad_payload": not t["is_object"],
+            "wrong_type": t["is_corrupt"] and t["is_object"],
+            "missing_id": t["id"] is None,
+            "bad_time": t["event_time"] is None,
+            "missing_amount": a is None,
+            "non_finite_amount": a is not None and not math.isfinite(a),
+            "negative_amount": a is not None and a < 0,
+        }
+        for f, v in flags.items():
+            assert g[f] == v, (t["seq"], f)
+        assert g.valid == (not any(v for f, v in flags.items() if f != "negative_amount"))
+    summary = {r.topic: r for r in batch.data_quality_summary(spark, folder).collect()}
+    for topic, s in summary.items():
+        mine = [t for t in tx if t["topic"] == topic]
+        assert s.records == len(mine)
+        assert s.rejected == sum(t["status"] == "Rechazada" for t in mine)
+
+
+def test_repeated_and_amended_ids(spark, folder, tx):
+    raw = {r["seq"]: r["value"] for r in ref.records(f"{folder}/tx_messages.parquet")}
+    by_id = {}
+    for t in tx:
+        if t["id"] is not None:
+            by_id.setdefault(t["id"], []).append(t)
+    repeated = {r.id: r for r in batch.repeated_transaction_ids(spark, folder).collect()}
+    assert set(repeated) == {i for i, v in by_id.items() if len(v) > 1}
+    for i, r in repeated.items():
+        versions = by_id[i]
+        assert r.records == len(versions)
+        assert r.distinct_payloads == len({raw[v["seq"]] for v in versions})
+        assert (r.first_seq, r.last_seq) == (min(v["seq"] for v in versions), max(v["seq"] for v in versions))
+
+    def key(a):
+        return "null" if a is None else ("nan" if math.isnan(a) else a)
+
+    amended = {r.id: r for r in batch.amended_transactions(spark, folder).collect()}
+    want = {i for i, v in by_id.items() if len({key(x["amount"]) for x in v}) > 1}
+    assert set(amended) == want
+    for i in want:
+        v = sorted(by_id[i], key=lambda x: x["seq"])
+        r = amended[i]
+        assert _same(r.first_amount, v[0]["amount"]) or (r.first_amount is None and v[0]["amount"] is None)
+        assert r.last_status == v[-1]["status"] and r.status_flipped == (v[0]["status"] != v[-1]["status"])
