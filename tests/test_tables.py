@@ -212,3 +212,83 @@ def test_repeated_and_amended_ids(spark, folder, tx):
         r = amended[i]
         assert _same(r.first_amount, v[0]["amount"]) or (r.first_amount is None and v[0]["amount"] is None)
         assert r.last_status == v[-1]["status"] and r.status_flipped == (v[0]["status"] != v[-1]["status"])
+
+
+def _fsum(values):
+    values = [v for v in values if v is not None]
+    if not values:
+        return None
+    if any(math.isnan(v) for v in values):
+        return float("nan")
+    return math.fsum(values)
+
+
+def _check_groups(got, want):
+    assert set(got) == set(want)
+    for k, expected in want.items():
+        for a, b in zip(got[k], expected):
+            assert (a is None and b is None) or _same(a, b), (k, got[k], expected)
+
+
+def test_reports(spark, folder, tx):
+    timed = [t for t in tx if t["event_time"] is not None]
+
+    want = {}
+    for t in timed:
+        want.setdefault((t["customer"], t["event_time"].date()), []).append(t)
+    got = {(r.customer, r.day): (r.transactions, r.rejected_count, r.total_amount) for r in batch.customer_daily_summary(spark, folder).collect()}
+    _check_groups(got, {k: (len(v), sum(x["status"] == "Rechazada" for x in v), _fsum([x["amount"] for x in v])) for k, v in want.items()})
+
+    want = {}
+    for t in tx:
+        want.setdefault((t["source_entity"], t["destination_entity"]), []).append(t)
+    got = {(r.source_entity, r.destination_entity): (r.transactions, r.total_amount, r.rejected_count) for r in batch.entity_flow_matrix(spark, folder).collect()}
+    _check_groups(got, {k: (len(v), _fsum([x["amount"] for x in v]), sum(x["status"] == "Rechazada" for x in v)) for k, v in want.items()})
+
+    hours = {}
+    for t in timed:
+        hours.setdefault(t["event_time"].replace(minute=0, second=0, microsecond=0), []).append(t)
+    want = {}
+    for h, rows in hours.items():
+        for t in rows:
+            want.setdefault((h, t["transaction_type"]), []).append(t)
+    got = {(_naive(r.hour), r.transaction_type): (r.transactions, r.share, r.rejected_count) for r in batch.type_mix_hourly(spark, folder).collect()}
+    _check_groups(got, {k: (len(v), len(v) / len(hours[k[0]]), sum(x["status"] == "Rechazada" for x in v)) for k, v in want.items()})
+
+    rejected = {}
+    for t in tx:
+        if t["status"] == "Rechazada" and t["customer"] is not None:
+            rejected.setdefault(t["customer"], []).append(t)
+    order = sorted(rejected, key=lambda c: (-len(rejected[c]), c.encode("utf-8")))[:10]
+    top = batch.top_customers_by_rejections(spark, folder).collect()
+    assert [r.customer for r in top] == order and [r.rank for r in top] == list(range(1, len(order) + 1))
+
+    buckets = {}
+    for t in timed:
+        d = (t["msg_time"].replace(tzinfo=None) - t["event_time"]).total_seconds()
+        b = "ahead" if d < 0 else "under_10s" if d < 10 else "under_1m" if d < 60 else "under_1h" if d < 3600 else "over_1h"
+        buckets.setdefault((t["topic"], b), []).append(d)
+    got = {(r.topic, r.bucket): (r.records, r.max_delay_seconds) for r in batch.late_arrival_profile(spark, folder).collect()}
+    _check_groups(got, {k: (len(v), max(v)) for k, v in buckets.items()})
+
+
+def test_ledger_merge_and_summaries(spark, folder, tx, scratch):
+    import pyarrow.parquet as pq
+
+    base = pq.read_table(f"{folder}/ledger_base.parquet").to_pylist()
+    winner = {}
+    for row in base + sorted(tx, key=lambda t: t["seq"]):
+        if row["id"] is not None:
+            winner[row["id"]] = row["seq"]
+    want = sorted(list(winner.values()) + [r["seq"] for r in base + tx if r["id"] is None])
+    merged = batch.ledger_upsert(spark, folder, f"{scratch}/ledger")
+    assert sorted(r.seq for r in merged.select("seq").collect()) == want
+
+    stored = {r["id"] for r in base if r["id"] is not None}
+    arrived = {t["id"] for t in tx if t["id"] is not None}
+    (s,) = batch.ledger_upsert_summary(spark, folder).collect()
+    assert s.inserted == len(arrived - stored)
+    assert s.replaced == len(arrived & stored)
+    assert s.untouched == len(stored - arrived)
+    assert s.null_id_rows == sum(r["id"] is None for r in base + tx)
+    assert s.versions_superseded == sum(t["id"] is not None for t in tx) - len(arrived)
