@@ -146,3 +146,26 @@ def test_one_failing_output_stops_the_job(spark, scratch):
         raised = True
     assert raised
     assert not healthy.isActive and not failing.isActive
+
+
+def test_stream_sessions_are_the_closed_batch_sessions(spark, data_dir, scratch):
+    folder = f"{data_dir}/sf0.01"
+    streamed = streams.stream_customer_sessions(spark, folder, f"{scratch}/w")
+    limit = batch.transactions(spark, folder).agg(F.max("event_time")).first()[0] - dt.timedelta(seconds=10)
+    closed = batch.customer_sessions(spark, folder).filter(F.col("session_end") <= F.lit(limit))
+    cols = ["customer", "session_start", "session_end", "transactions", "rejected_count"]
+    assert sorted(map(tuple, streamed.select(*cols).collect())) == sorted(map(tuple, closed.select(*cols).collect()))
+
+
+def test_live_feed_and_first_delivery(spark, data_dir, scratch):
+    folder = f"{data_dir}/sf0.01"
+    live = streams.live_decision_feed(spark, folder, f"{scratch}/feed")
+    latest = batch.latest_decisions(spark, folder)
+    assert [r.seq for r in live.collect()] == [r.seq for r in latest.collect()]
+    shown = batch.format_feed_rows(spark, folder).join(latest.select("seq"), "seq")
+    assert sorted(map(tuple, live.collect())) == sorted(map(tuple, shown.select(*live.columns).collect()))
+
+    first = streams.dedup_decisions_by_id(spark, folder, f"{scratch}/dedup")
+    decoded = batch.decode_decisions(spark, folder).filter(F.col("id").isNotNull())
+    lowest = decoded.groupBy("id").agg(F.min("seq").alias("seq"))
+    assert sorted(r.seq for r in first.select("seq").collect()) == sorted(r.seq for r in lowest.collect())
