@@ -36,26 +36,44 @@ def distinct_customers_hourly(classified: DataFrame, rsd: float = 0.005) -> Data
     )
 
 
+QUANTILES = (0.5, 0.95, 0.99)
+# Below this many amounts a group asks for the nearest rank explicitly.
+SMALL = 100
+
+
 def amount_quantiles_hourly(classified: DataFrame, accuracy: int = 10000) -> DataFrame:
     """Approximate median, 95th and 99th percentile of finite amounts per hour.
 
-    Each returned value is an amount of the hour whose rank is within
-    ``1 / accuracy`` of the requested fraction.
+    ``percentile_approx`` returns the amount at rank ceil(q * n). With 100 or
+    more amounts that rank is within 1/n <= 1% of q. A smaller hour instead
+    reads its answer at percentage q - 0.5/n, which lands on the nearest rank
+    round(q * n); those percentages for n = 1..99 come from the same sketch
+    in the same pass, and each hour picks the one for its own count.
     """
     amount = F.col("amount")
     finite = amount.isNotNull() & ~F.isnan(amount) & (F.abs(amount) != F.lit(float("inf")))
-    q = F.percentile_approx("amount", [0.5, 0.95, 0.99], accuracy)
-    return (
+    grid = []
+    for q in QUANTILES:
+        grid += [q] + [max(0.0, q - 0.5 / m) for m in range(1, SMALL)]
+    stride = SMALL
+    per_hour = (
         classified.filter(F.col("event_time").isNotNull() & finite)
         .groupBy(_hour().alias("hour"))
-        .agg(q.alias("q"), F.count(F.lit(1)).alias("amounts"))
-        .select(
-            "hour",
-            F.col("q")[0].alias("p50"),
-            F.col("q")[1].alias("p95"),
-            F.col("q")[2].alias("p99"),
-            "amounts",
-        )
+        .agg(F.percentile_approx("amount", grid, accuracy).alias("q"), F.count(F.lit(1)).alias("amounts"))
+    )
+    n = F.col("amounts")
+
+    def pick(i: int):
+        base = i * stride
+        index = F.when(n >= SMALL, F.lit(base + 1)).otherwise(F.lit(base + 1) + n.cast("int"))
+        return F.element_at(F.col("q"), index)
+
+    return per_hour.select(
+        "hour",
+        pick(0).alias("p50"),
+        pick(1).alias("p95"),
+        pick(2).alias("p99"),
+        "amounts",
     )
 
 

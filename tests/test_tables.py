@@ -292,3 +292,34 @@ def test_ledger_merge_and_summaries(spark, folder, tx, scratch):
     assert s.untouched == len(stored - arrived)
     assert s.null_id_rows == sum(r["id"] is None for r in base + tx)
     assert s.versions_superseded == sum(t["id"] is not None for t in tx) - len(arrived)
+
+
+def test_approximate_aggregates(spark, folder, tx):
+    import collections
+
+    amounts = collections.defaultdict(list)
+    customers = collections.defaultdict(set)
+    for t in tx:
+        if t["event_time"] is None:
+            continue
+        h = t["event_time"].replace(minute=0, second=0, microsecond=0)
+        a = t["amount"]
+        if a is not None and math.isfinite(a):
+            amounts[h].append(a)
+        if t["customer"] is not None:
+            customers[h].add(t["customer"])
+    for r in batch.approx_amount_quantiles_hourly(spark, folder).collect():
+        v = sorted(amounts[_naive(r.hour)])
+        n = len(v)
+        assert r.amounts == n
+        for q, x in [(0.5, r.p50), (0.95, r.p95), (0.99, r.p99)]:
+            if min(abs(k / n - q) for k in range(1, n + 1)) <= 0.01:
+                assert any(abs((i + 1) / n - q) <= 0.01 for i, a in enumerate(v) if a == x), (r.hour, q)
+    for r in batch.approx_distinct_customers_hourly(spark, folder).collect():
+        exact = len(customers[_naive(r.hour)])
+        assert abs(r.distinct_customers - exact) <= 0.05 * exact
+    counts = collections.Counter(t["customer"] for t in tx if t["customer"] is not None)
+    total = sum(counts.values())
+    hitters = {r.customer: r.transactions for r in batch.approx_top_customers(spark, folder).collect()}
+    assert {c for c, k in counts.items() if k >= 0.01 * total} <= set(hitters)
+    assert all(counts[c] >= 0.005 * total and abs(k - counts[c]) <= 0.001 * total for c, k in hitters.items())
