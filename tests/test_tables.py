@@ -323,3 +323,42 @@ def test_approximate_aggregates(spark, folder, tx):
     hitters = {r.customer: r.transactions for r in batch.approx_top_customers(spark, folder).collect()}
     assert {c for c, k in counts.items() if k >= 0.01 * total} <= set(hitters)
     assert all(counts[c] >= 0.005 * total and abs(k - counts[c]) <= 0.001 * total for c, k in hitters.items())
+
+
+def test_customer_hourly_alerts(spark, folder, tx):
+    groups = {}
+    for t in tx:
+        if t["event_time"] is None or t["customer"] is None or t["status"] != "Rechazada":
+            continue
+        groups.setdefault((t["customer"], t["event_time"].replace(minute=0, second=0, microsecond=0)), []).append(t["amount"])
+    want = {k: (len(v), _fsum(v)) for k, v in groups.items() if len(v) > 5}
+    got = {(r.customer, _naive(r.window_start)): (r.rejected_count, r.rejected_amount) for r in batch.customer_hourly_alerts(spark, folder).collect()}
+    _check_groups(got, want)
+
+
+def test_decision_reports(spark, folder):
+    decisions = [d for d in ref.decisions(folder) if d["id"] is not None]
+    mismatched = sorted(d["seq"] for d in decisions if d["status"] != ref.status(d["amount"]))
+    assert sorted(r.seq for r in batch.decision_status_mismatch(spark, folder).collect()) == mismatched
+    groups = {}
+    for d in decisions:
+        if d["event_time"] is not None:
+            key = (d["event_time"].replace(minute=0, second=0, microsecond=0), d["source_entity"], d["status"])
+            groups.setdefault(key, []).append(d["amount"])
+    got = {(_naive(r.hour), r.source_entity, r.status): (r.decisions, r.total_amount) for r in batch.decisions_by_entity_hour(spark, folder).collect()}
+    _check_groups(got, {k: (len(v), _fsum(v)) for k, v in groups.items()})
+    shown = {r.seq: r for r in batch.format_feed_rows(spark, folder).collect()}
+    assert sorted(shown) == sorted(d["seq"] for d in decisions)
+    for d in decisions:
+        r = shown[d["seq"]]
+        assert r.row_class == ("aceptada" if d["status"] == "Aceptada" else "rechazada")
+        assert r.shown_time == (d["event_time"].strftime("%Y-%m-%d %H:%M:%S") if d["event_time"] else None)
+
+
+def test_ledger_as_of_laws(spark, folder):
+    upserted = sorted(r.seq for r in batch.merged_ledger(spark, folder).select("seq").collect())
+    late = sorted(r.seq for r in batch.ledger_as_of_seq(spark, folder, 10**18).select("seq").collect())
+    assert late == upserted
+    base = sorted(r.seq for r in batch.read_ledger_table(spark, folder).select("seq").collect())
+    early = sorted(r.seq for r in batch.ledger_as_of_seq(spark, folder, -1).select("seq").collect())
+    assert early == base
