@@ -8,11 +8,16 @@ its executor.
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
 
+# Temporary roots of local-mode sessions without spark.checkpoint.dir, by application.
+_LOCAL_ROOTS: dict[str, str] = {}
+
+
 def use_utc(spark: SparkSession) -> SparkSession:
     """Pin the session time zone to UTC, the zone of every timestamp here."""
     if spark.conf.get("spark.sql.session.timeZone", None) != "UTC":
@@ -21,14 +26,22 @@ def use_utc(spark: SparkSession) -> SparkSession:
 
 
 def shared_root(spark: SparkSession) -> str:
-    """The cluster's shared checkpoint folder, as the session names it."""
+    """The cluster's shared checkpoint folder, as the session names it.
+
+    When it is unset, a local-mode session (one machine, so every task sees
+    the same disk) gets a fresh temporary folder; on a cluster that would be
+    machine-local, so the setting is required there.
+    """
     root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
         root = spark.sparkContext.getConf().get("spark.checkpoint.dir", None)
     if not root:
-        raise RuntimeError(
-            "spark.checkpoint.dir is not set; point it at a folder shared by all executors"
-        )
+        if not spark.sparkContext.master.startswith("local"):
+            raise RuntimeError(
+                "spark.checkpoint.dir is not set; point it at a folder shared by all executors"
+            )
+        app = spark.sparkContext.applicationId
+        root = _LOCAL_ROOTS.setdefault(app, tempfile.mkdtemp(prefix="payscreen-"))
     return root.rstrip("/")
 
 
