@@ -9,6 +9,7 @@ from payscreen.operators.classify import classify
 from payscreen.operators.decode import decode_decisions, decode_transactions, decode_window_stats
 from tests.conftest import envelope
 
+# All payloads in this file are made up for the test, some deliberately broken.
 BASE = (
     '{"id":"t1","timestamp":"2024-01-01T00:00:05","customer":"c1","source_entity":"b1",'
     '"destination_entity":"b2","transaction_type":"dep\\u00f3sito","amount":25.5}'

@@ -11,7 +11,7 @@ from tests.helpers import at, classified
 
 # Versions of two ids, one later arrival with an earlier event time, and two
 # rows without id.
-F5 = [
+VERSIONS = [
     {"seq": 1, "id": "x", "event_time": at("00:00:30"), "customer": "c1", "amount": 100.0},
     {"seq": 2, "id": "y", "event_time": at("00:00:31"), "customer": "c2", "amount": 200.0},
     {"seq": 3, "id": "x", "event_time": at("00:00:10"), "customer": None, "amount": 20000.0},
@@ -21,13 +21,13 @@ F5 = [
 
 
 def test_last_arrival_wins_whole_row(spark):
-    got = {r.seq: r for r in ledger.ledger_latest(classified(spark, F5)).collect()}
+    got = {r.seq: r for r in ledger.ledger_latest(classified(spark, VERSIONS)).collect()}
     assert sorted(got) == [2, 3, 4, 5]
     assert got[3].customer is None and got[3].status == "Rechazada"
 
 
 def test_ledger_ignores_batch_split_and_retries(spark, scratch):
-    rows = classified(spark, F5)
+    rows = classified(spark, VERSIONS)
     path = f"{scratch}/ledger"
     ledger_table.create_if_absent(spark, path)
     for batch_id, seqs in enumerate([[1, 2], [3], [4, 5]]):
@@ -48,7 +48,7 @@ def test_upsert_into_stored_ledger_and_summary(spark, scratch):
             {"seq": -1, "id": None, "amount": 3.0},
         ],
     ).select(*ledger.LEDGER_COLUMNS)
-    changes = classified(spark, F5)
+    changes = classified(spark, VERSIONS)
     merged = {r.seq for r in ledger.upsert(stored, changes).collect()}
     assert merged == {-2, -1, 2, 3, 4, 5}
     path = f"{scratch}/t"

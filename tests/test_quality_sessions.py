@@ -11,6 +11,7 @@ from payscreen.operators.decode import decode_transactions
 from tests.conftest import envelope
 from tests.helpers import classified
 
+# Payloads made up for the test, some deliberately corrupted.
 OK = '{"id":"a","timestamp":"2024-03-01T00:00:00","customer":"c","amount":5}'
 
 

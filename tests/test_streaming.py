@@ -10,10 +10,11 @@ from payscreen.plans import batch, streams
 from payscreen.sinks import ledger_table
 from payscreen.streaming import sinks
 from tests.conftest import envelope
-from tests.test_windows import F3
+from tests.test_windows import MINUTE_EXAMPLE
 
 
 def message(seq, clock, amount, tx_id=None):
+    """A transaction message made up for the test."""
     payload = {
         "id": tx_id or f"t{seq}",
         "timestamp": f"2024-01-01T{clock}",
@@ -38,12 +39,12 @@ def run_stats(spark, source, work):
     return {r.window_start.minute: r for r in spark.read.parquet(f"{work}/out").collect()}
 
 
-def f3_messages():
-    return [message(i, t, a) for i, (t, a) in enumerate(F3, 1)]
+def example_messages():
+    return [message(i, t, a) for i, (t, a) in enumerate(MINUTE_EXAMPLE, 1)]
 
 
 def test_closed_windows_only_and_once(spark, scratch):
-    land(spark, f"{scratch}/in", f3_messages())
+    land(spark, f"{scratch}/in", example_messages())
     got = run_stats(spark, f"{scratch}/in", f"{scratch}/w")
     assert sorted(got) == [0, 1]
     assert got[0].total_transactions == 8 and got[0].rejected_count == 6
@@ -51,7 +52,7 @@ def test_closed_windows_only_and_once(spark, scratch):
 
 
 def test_restart_from_checkpoint(spark, scratch):
-    msgs = f3_messages()
+    msgs = example_messages()
     land(spark, f"{scratch}/in", msgs[:7])
     run_stats(spark, f"{scratch}/in", f"{scratch}/w")
     land(spark, f"{scratch}/in", msgs[7:])
@@ -62,7 +63,7 @@ def test_restart_from_checkpoint(spark, scratch):
 
 
 def test_copies_counted_once(spark, scratch):
-    msgs = f3_messages()
+    msgs = example_messages()
     land(spark, f"{scratch}/in", msgs + msgs[:3])
     got = run_stats(spark, f"{scratch}/in", f"{scratch}/w")
     assert got[0].total_transactions == 8
@@ -129,7 +130,7 @@ def test_ledger_table_reads_while_batches_land(spark, scratch):
 
 
 def test_one_failing_output_stops_the_job(spark, scratch):
-    land(spark, f"{scratch}/in", f3_messages())
+    land(spark, f"{scratch}/in", example_messages())
     classified = streams.classified_stream(spark, f"{scratch}/in", table=None)
 
     def broken(batch, batch_id):

@@ -9,7 +9,7 @@ from tests.helpers import at, classified
 
 # Times and amounts of the one-minute window example: two closed windows and
 # one still open.
-F3 = [
+MINUTE_EXAMPLE = [
     ("00:00:00", 10001), ("00:00:10", 10002), ("00:00:20", 10003), ("00:00:30", 10004),
     ("00:00:40", 10005), ("00:00:50", 10006), ("00:00:55", 10000), ("00:00:59.999999", None),
     ("00:01:00", 20000), ("00:01:10", 20000), ("00:01:20", 20000), ("00:01:30", 20000),
@@ -17,16 +17,16 @@ F3 = [
 ]
 
 
-def f3_rows(spark):
+def example_rows(spark):
     rows = [
         {"seq": i, "event_time": at(t), "amount": None if a is None else float(a)}
-        for i, (t, a) in enumerate(F3, 1)
+        for i, (t, a) in enumerate(MINUTE_EXAMPLE, 1)
     ]
     return classified(spark, rows)
 
 
 def test_minute_statistics(spark):
-    got = {r.window_start.minute: r for r in W.window_stats(f3_rows(spark)).collect()}
+    got = {r.window_start.minute: r for r in W.window_stats(example_rows(spark)).collect()}
     assert sorted(got) == [0, 1, 2]
     w0, w1, w2 = got[0], got[1], got[2]
     assert (w0.total_transactions, w0.total_amount, w0.min_amount, w0.max_amount, w0.rejected_count) == (
@@ -41,7 +41,7 @@ def test_minute_statistics(spark):
 
 def test_alert_threshold_is_strict(spark):
     fixed = dt.datetime(2024, 5, 1, 12, 0)
-    out = W.alerts(W.window_stats(f3_rows(spark)), detected_at=fixed).collect()
+    out = W.alerts(W.window_stats(example_rows(spark)), detected_at=fixed).collect()
     assert [(r.window_start.minute, r.rejected_count) for r in out] == [(0, 6)]
     assert out[0].detected_at.replace(tzinfo=None) == fixed
 
