@@ -11,6 +11,8 @@ from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from payscreen.session import reuse
+
 # Ship this module's per-partition functions by value, so Python workers need
 # not have the package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -86,16 +88,21 @@ def _misra_gries(counts: dict, k: int) -> dict:
 
 
 def _partition_summary(k: int):
+    """Per partition: at most ``k`` counters, plus one row with a NULL
+    customer holding the partition's row count."""
+
     def summarize(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         counts: dict = {}
+        rows = 0
         for batch in batches:
+            rows += len(batch)
             for key, c in batch["customer"].value_counts().items():
                 counts[key] = counts.get(key, 0) + int(c)
             counts = _misra_gries(counts, k)
         yield pd.DataFrame(
             {
-                "customer": list(counts.keys()),
-                "count": pd.Series(list(counts.values()), dtype="int64"),
+                "customer": [*counts.keys(), None],
+                "count": pd.Series([*counts.values(), rows], dtype="int64"),
             }
         )
 
@@ -118,12 +125,15 @@ def heavy_hitters(
     ``share`` is, and reported counts are within N / (counters + 1).
     """
     named = classified.filter(F.col("customer").isNotNull()).select("customer")
-    total = named.count()
+    summaries = named.mapInPandas(_partition_summary(counters), "customer string, count bigint")
+    # One pass over the input: the summaries (at most counters + 1 rows per
+    # partition) are kept, and the NULL-customer rows add up to N.
+    merged = reuse(summaries.groupBy("customer").agg(F.sum("count").alias("count")))
+    total_row = merged.filter(F.col("customer").isNull()).first()
+    total = int(total_row[1]) if total_row and total_row[1] else 0
     if total == 0:
         return named.select("customer", F.lit(0).cast("bigint").alias("transactions")).limit(0)
-    summaries = named.mapInPandas(_partition_summary(counters), "customer string, count bigint")
-    merged = summaries.groupBy("customer").agg(F.sum("count").alias("count"))
-    top = merged.orderBy(F.col("count").desc()).limit(counters + 1)
+    top = merged.filter(F.col("customer").isNotNull()).orderBy(F.col("count").desc()).limit(counters + 1)
     cut = top.agg(F.min("count"), F.count(F.lit(1))).first()
     trim = cut[0] if cut[1] > counters else 0
     error = 2.0 * total / (counters + 1)
