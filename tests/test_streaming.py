@@ -170,3 +170,14 @@ def test_live_feed_and_first_delivery(spark, data_dir, scratch):
     decoded = batch.decode_decisions(spark, folder).filter(F.col("id").isNotNull())
     lowest = decoded.groupBy("id").agg(F.min("seq").alias("seq"))
     assert sorted(r.seq for r in first.select("seq").collect()) == sorted(r.seq for r in lowest.collect())
+
+
+def test_rerun_on_same_checkpoints_repeats_nothing(spark, data_dir, scratch):
+    folder = f"{data_dir}/sf0.01"
+    work = f"{scratch}/alerts"
+    first = sorted(r.window_start for r in streams.stream_window_alerts(spark, folder, work).collect())
+    again = sorted(r.window_start for r in streams.stream_window_alerts(spark, folder, work).collect())
+    assert first == again and len(first) == len(set(first))
+    csv_work = f"{scratch}/csv"
+    once = streams.write_window_stats_csv(spark, folder, csv_work).count()
+    assert streams.write_window_stats_csv(spark, folder, csv_work).count() == once
