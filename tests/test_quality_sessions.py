@@ -3,7 +3,6 @@
 import datetime as dt
 import random
 
-from pyspark.sql import functions as F
 
 from payscreen.operators import quality, sessions, sketches
 from payscreen.operators.classify import classify
