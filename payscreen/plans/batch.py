@@ -273,6 +273,21 @@ def ledger_upsert(spark: SparkSession, folder: str, table: str | None = None) ->
     return ledger_table.merge(spark, path, ledger.ledger_rows(transactions(spark, folder)))
 
 
+def ledger_compaction(spark: SparkSession, folder: str, table: str | None = None) -> DataFrame:
+    """Land the messages in a ledger table's change log, fold the log into a
+    new snapshot, and report rows before, rows changed and rows after."""
+    path = table or new_run_dir(spark, "ledger-compaction")
+    ledger_table.create_if_absent(spark, path, read_ledger_table(spark, folder))
+    before = ledger_table.read(spark, path).count()
+    changes = ledger.ledger_rows(transactions(spark, folder))
+    ledger_table.append_batch(changes, path, 0)
+    changed = spark.read.parquet(f"{path}/changes/{ledger_table.BATCH}0").count()
+    after = ledger_table.compact(spark, path).count()
+    return spark.createDataFrame(
+        [(before, changed, after)], "rows_before bigint, change_rows bigint, rows_after bigint"
+    )
+
+
 def midpoint_seq(spark: SparkSession, folder: str) -> int:
     """The arrival number halfway through the landed transaction records."""
     row = read_topic_table(spark, folder, "tx_messages").agg(F.min("seq"), F.max("seq")).first()

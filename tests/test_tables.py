@@ -362,3 +362,10 @@ def test_ledger_as_of_laws(spark, folder):
     base = sorted(r.seq for r in batch.read_ledger_table(spark, folder).select("seq").collect())
     early = sorted(r.seq for r in batch.ledger_as_of_seq(spark, folder, -1).select("seq").collect())
     assert early == base
+
+
+def test_ledger_compaction_counts(spark, folder, scratch):
+    (r,) = batch.ledger_compaction(spark, folder, f"{scratch}/compact").collect()
+    assert r.rows_before == batch.read_ledger_table(spark, folder).count()
+    assert r.change_rows == batch.ledger_latest(spark, folder).count()
+    assert r.rows_after == batch.merged_ledger(spark, folder).count()
