@@ -1,0 +1 @@
+"""Runnable jobs: batch reports and tables (``batch``) and streaming jobs (``streams``)."""
