@@ -8,16 +8,11 @@ its executor.
 
 from __future__ import annotations
 
-import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
 
-# Temporary roots of local-mode sessions without spark.checkpoint.dir, by application.
-_LOCAL_ROOTS: dict[str, str] = {}
-
-
 def use_utc(spark: SparkSession) -> SparkSession:
     """Pin the session time zone to UTC, the zone of every timestamp here."""
     if spark.conf.get("spark.sql.session.timeZone", None) != "UTC":
@@ -26,39 +21,42 @@ def use_utc(spark: SparkSession) -> SparkSession:
 
 
 def shared_root(spark: SparkSession) -> str:
-    """The cluster's shared checkpoint folder, as the session names it.
+    """The shared checkpoint folder that the session names.
 
-    When it is unset, a local-mode session (one machine, so every task sees
-    the same disk) gets a fresh temporary folder; on a cluster that would be
-    machine-local, so the setting is required there.
+    When ``spark.checkpoint.dir`` is unset, a folder beside the session's
+    tables in the warehouse, which all executors reach as well.
     """
     root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
-        root = spark.sparkContext.getConf().get("spark.checkpoint.dir", None)
-    if not root:
-        if not spark.sparkContext.master.startswith("local"):
-            raise RuntimeError(
-                "spark.checkpoint.dir is not set; point it at a folder shared by all executors"
-            )
-        app = spark.sparkContext.applicationId
-        root = _LOCAL_ROOTS.setdefault(app, tempfile.mkdtemp(prefix="payscreen-"))
+        root = f"{spark.conf.get('spark.sql.warehouse.dir').rstrip('/')}/checkpoints"
     return root.rstrip("/")
 
 
 def new_run_dir(spark: SparkSession, name: str) -> str:
-    """A fresh folder under the shared root for one run of a named job."""
-    return f"{shared_root(spark)}/payscreen/{name}-{uuid.uuid4().hex[:12]}"
+    """A fresh folder under the shared root for one run of a named job.
 
+    The folder goes when the application ends; give a job its own ``work``
+    folder to keep what it writes.
+    """
+    path = f"{shared_root(spark)}/payscreen/{name}-{uuid.uuid4().hex[:12]}"
+    target = spark._jvm.org.apache.hadoop.fs.Path(path)
+    fs = target.getFileSystem(spark._jsc.hadoopConfiguration())
+    fs.mkdirs(target)
+    fs.deleteOnExit(target)
+    return path
 
-def reuse(df: DataFrame) -> DataFrame:
-    """Materialise ``df`` once, reliably, for jobs that read it several times.
 
-    Uses ``DataFrame.checkpoint``, which writes to the shared checkpoint folder
-    and cuts the lineage: later reads neither repeat the upstream work (such
-    as decoding every message again) nor depend on executors that may be lost.
+def stored(df: DataFrame, name: str) -> DataFrame:
+    """``df`` written once as Parquet in the shared folder and read back.
+
+    Later reads neither repeat the upstream work nor depend on executors that
+    may be lost, and Spark knows the size of what it reads.
     """
-    spark = df.sparkSession
-    sc = spark.sparkContext
-    if sc.getCheckpointDir() is None:
-        sc.setCheckpointDir(f"{shared_root(spark)}/payscreen/checkpoints")
-    return df.checkpoint(eager=True)
+    path = f"{new_run_dir(df.sparkSession, name)}/table"
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def reuse(df: DataFrame) -> DataFrame:
+    """Materialise ``df`` once, reliably, for jobs that read it several times."""
+    return stored(df, "reuse")
