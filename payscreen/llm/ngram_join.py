@@ -33,6 +33,9 @@ WORDS = 5
 KEYS = 48
 #: N-grams in a sketch block on average, at the lower end of a band.
 BLOCK_GRAMS = 3.0
+#: Bits of 64 in which the marks of similar sets may differ; 8 are expected at
+#: the least similarity, 32 for unrelated sets.
+MARK_BITS = 25
 #: Standard deviations of the number of bits hit twice that a sure link allows.
 SURE = 8.0
 
@@ -84,6 +87,15 @@ def block_keys(grams: np.ndarray, doc: np.ndarray, size: np.ndarray, band: np.nd
     return np.where(out == 0, np.uint64(0), mix(out + mix(salt + np.uint64(1))))
 
 
+def marks(grams: np.ndarray, doc: np.ndarray, count: int) -> np.ndarray:
+    """A 64-bit mark of each set: one bit of the largest hash in each of 64 bins."""
+    mixed = mix(grams + np.uint64(0x632BE59BD9B4E019))
+    least = np.full(count * 64, np.uint64(0))
+    np.maximum.at(least, doc * 64 + (mixed & np.uint64(63)).astype(np.int64), mixed)
+    bits = (mix(least) & np.uint64(1)) * (least != 0)
+    return np.bitwise_or.reduce(bits.reshape(-1, 64) << np.arange(64, dtype=np.uint64), axis=1)
+
+
 def sketches(grams: np.ndarray, doc: np.ndarray, size: np.ndarray) -> list[bytes]:
     """Parity sketch of each document, with 4 to 8 bits per n-gram, 64 at least."""
     bits = np.maximum(64, 1 << np.ceil(np.log2(np.maximum(4 * size, 1))).astype(np.int64))
@@ -95,7 +107,7 @@ def sketches(grams: np.ndarray, doc: np.ndarray, size: np.ndarray) -> list[bytes
 
 
 def _described(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """class, size, sketch and keys of each text, after the other columns."""
+    """class, size, mark, sketch and keys of each text, after the other columns."""
     for batch in batches:
         for row, data, offsets in text_blocks(batch.column(0)):
             grams, at = gram_sets(data, offsets)
@@ -110,9 +122,9 @@ def _described(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             keys[own == below, 1] = 0
             keys = keys.reshape(len(size), -1)
             held = pa.ListArray.from_arrays(np.concatenate([[0], np.cumsum((keys != 0).sum(1))]).astype(np.int32), pa.array(keys[keys != 0].astype(np.int64)))
-            made = [pa.array(name.astype(np.int64)), pa.array(size), pa.array(sketches(grams, doc, size), pa.binary()), held]
+            made = [pa.array(name.astype(np.int64)), pa.array(size), pa.array(marks(grams, doc, len(size)).astype(np.int64)), pa.array(sketches(grams, doc, size), pa.binary()), held]
             rest = batch.slice(row, len(size)).columns[1:]
-            yield pa.RecordBatch.from_arrays([*rest, *made], [*batch.schema.names[1:], "class", "size", "sketch", "keys"])
+            yield pa.RecordBatch.from_arrays([*rest, *made], [*batch.schema.names[1:], "class", "size", "mark", "sketch", "keys"])
 
 
 def _fold(sketch: np.ndarray, size: int) -> np.ndarray:
@@ -203,15 +215,16 @@ def near_duplicates(docs: DataFrame, percent: int = 75) -> DataFrame:
     and ids are rows like others; a null doc_id is never the smallest. Columns
     other than doc_id and text are ignored.
 
-    The classes that share a key are compared with one of them, not with each
-    other, so a key of very many similar documents gives as many pairs as
-    classes. Those still apart are then compared with another of the key's
-    classes, the best linked and a random one, until a turn links nothing new.
+    The classes that share a key are not compared with each other but with one
+    of them, so very many similar documents give no more pairs than documents.
+    First each class meets the likeliest of its keys' first classes. Then
+    classes that share a key and are still apart are compared with the key's
+    best linked class and a random one, until a turn links nothing new.
     """
     if not 75 <= percent <= 100:
         raise ValueError("percent must lie between 75 and 100")
     docs = docs.select("text", "doc_id")
-    schema = docs.select("doc_id").schema.add("class", "long").add("size", "long").add("sketch", "binary").add("keys", ArrayType(LongType()))
+    schema = docs.select("doc_id").schema.add("class", "long").add("size", "long").add("mark", "long").add("sketch", "binary").add("keys", ArrayType(LongType()))
     rows = stored(docs.mapInArrow(_described, schema), "described-documents")
     classes = stored(
         rows.filter("size > 0").groupBy("class").agg(
@@ -219,12 +232,16 @@ def near_duplicates(docs: DataFrame, percent: int = 75) -> DataFrame:
         ),
         "classes",
     )
-    keyed = rows.select("class", F.explode("keys").alias("key"))
-    shared = keyed.groupBy("key").agg(F.min("class").alias("hub"), F.max("class").alias("last")).filter("hub < last")
-    shared = stored(shared.select("key", "hub"), "shared-keys")
-    members = stored(keyed.join(shared, "key").distinct(), "key-members")
+    keyed = rows.select("class", "mark", F.explode("keys").alias("key"))
+    shared = keyed.groupBy("key").agg(
+        F.min("class").alias("hub"), F.max("class").alias("last"), F.min_by("mark", "class").alias("hub_mark")
+    )
+    shared = stored(shared.filter("hub < last").drop("last"), "shared-keys")
+    members = stored(keyed.join(shared, "key"), "key-members")
 
-    pairs = members.filter("class <> hub").select(F.col("hub").alias("a"), F.col("class").alias("b")).distinct()
+    away = lambda one, other: F.bit_count(F.col(one).bitwiseXOR(F.col(other)))
+    near = members.filter((F.col("class") != F.col("hub")) & (away("mark", "hub_mark") <= MARK_BITS))
+    pairs = near.groupBy("class").agg(F.min_by("hub", away("mark", "hub_mark")).alias("a")).select("a", F.col("class").alias("b"))
     links = stored(_linked(pairs, classes, docs, percent), "links")
     turn = 0
     while True:
@@ -232,18 +249,19 @@ def near_duplicates(docs: DataFrame, percent: int = 75) -> DataFrame:
         turn += 1
         degree = links.select(F.col("a").alias("node")).union(links.select("b")).groupBy("node").agg(F.count("*").alias("degree"))
         nodes = stored(labels.join(degree, "node"), "nodes")
-        state = members.select("key", "class").join(nodes, F.col("class") == F.col("node"), "left").select(
-            "key", "class", F.coalesce("component", "class").alias("component"), F.coalesce("degree", F.lit(0)).alias("degree")
+        state = members.select("key", "class", "mark").distinct().join(nodes, F.col("class") == F.col("node"), "left").select(
+            "key", "class", "mark", F.coalesce("component", "class").alias("component"), F.coalesce("degree", F.lit(0)).alias("degree")
         )
         state = stored(state, "key-states")
-        draw = F.xxhash64("key", "class", F.lit(turn))
+        hub = lambda order: F.max(F.struct(order.alias("order"), "class", "component", "mark"))
         hubs = state.groupBy("key").agg(
-            F.max(F.struct("degree", "class", "component")).alias("best"),
-            F.max(F.struct(draw.alias("draw"), "class", "component")).alias("any"),
-            F.min("component").alias("low"), F.max("component").alias("high"),
+            F.min("component").alias("low"),
+            F.max("component").alias("high"),
+            F.array(hub(F.col("degree")), hub(F.xxhash64("key", "class", F.lit(turn)))).alias("hubs"),
         )
-        hubs = stored(hubs.filter("low < high").select("key", F.array(*[F.struct(F.col(h)["class"].alias("hub"), F.col(h)["component"].alias("of")) for h in ("best", "any")]).alias("hubs")), "hubs")
-        apart = state.join(hubs, "key").select("class", "component", F.inline("hubs")).filter("component <> of")
+        hubs = stored(hubs.filter("low < high").select("key", F.expr("transform(hubs, h -> struct(h.class AS hub, h.component AS of, h.mark AS hub_mark))").alias("hubs")), "hubs")
+        apart = state.join(hubs, "key").select("class", "mark", "component", F.inline("hubs"))
+        apart = apart.filter((F.col("component") != F.col("of")) & (away("mark", "hub_mark") <= MARK_BITS))
         apart = apart.select(F.least("class", "hub").alias("a"), F.greatest("class", "hub").alias("b")).distinct()
         new = stored(_linked(apart, classes, docs, percent), "links")
         if new.isEmpty():
