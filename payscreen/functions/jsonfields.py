@@ -16,7 +16,7 @@ only the records that need them pay for them.
 
 from __future__ import annotations
 
-from dataclasses import dataclass, field
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -39,7 +39,6 @@ class Decoded:
     fields: dict[str, Column]
     is_object: Column
     wrong_type: dict[str, Column]
-    helpers: list[str] = field(default_factory=list)
 
     def any_wrong_type(self, keys: list[str]) -> Column:
         flags = [self.wrong_type[k] for k in keys]
@@ -73,12 +72,29 @@ def _renamed(schema: T.StructType, names: dict[str, str]) -> T.StructType:
     )
 
 
+_STRICT = {"allowSingleQuotes": "false"}
+
+
+def _alone(text: Column) -> Column:
+    """Whether nothing follows the object in ``text``.
+
+    An object with one pair of braces has nothing after its end. Otherwise the
+    text must also parse as the only element of an array, which no second
+    object and no surplus brace does.
+    """
+    braces = F.length(text) - F.length(F.translate(text, "{}", ""))
+    wrapped = F.from_json(F.concat(F.lit("["), text, F.lit("]")), "array<string>", _STRICT)
+    return F.when(braces <= 2, F.lit(True)).otherwise(F.coalesce(F.size(wrapped) == 1, F.lit(False)))
+
+
 def _numeric(t: Column) -> Column:
     return t.isin(*_INTEGER_TYPES, *_FLOAT_TYPES) | t.startswith("DECIMAL")
 
 
 # Text that a string-typed parse yields for a non-string JSON value: a number
 # literal, true/false, or an object or array written back as JSON.
+# A bare NaN or Infinity comes back inside quotes, which no real text has.
+_BARE = r"^\"[-+]?(NaN|INF|Infinity)\"$"
 _LITERAL = r"(?s)^(-?(0|[1-9][0-9]*)(\.[0-9]+)?([eE][+-]?[0-9]+)?|true|false|[{\[].*)$"
 
 
@@ -122,7 +138,7 @@ def decode_object(
     # Keys that differ only in case (source_entity, Source_entity) would be
     # ambiguous by name, so the parsed structs are renamed to positional names.
     parsed = df.withColumn(text_col, text).withColumn(
-        fast_col, F.from_json(F.col(text_col), fast_schema).cast(_renamed(fast_schema, names))
+        fast_col, F.from_json(F.col(text_col), fast_schema, _STRICT).cast(_renamed(fast_schema, names))
     )
     fast = F.col(fast_col)
     doubt = [fast.getField(_CORRUPT).isNotNull()]
@@ -139,7 +155,7 @@ def decode_object(
     careful = F.col(f"{prefix}_suspect")
     parsed = parsed.withColumn(
         exact_col,
-        F.when(careful, F.from_json(F.col(text_col), exact_schema).cast(_renamed(exact_schema, names))),
+        F.when(careful, F.from_json(F.col(text_col), exact_schema, _STRICT).cast(_renamed(exact_schema, names))),
     )
     exact = F.col(exact_col)
     exact_failed = careful & exact.getField(_CORRUPT).isNotNull()
@@ -147,7 +163,7 @@ def decode_object(
         retry_col,
         F.when(
             exact_failed,
-            F.from_json(F.col(text_col), retry_schema).cast(_renamed(retry_schema, names)),
+            F.from_json(F.col(text_col), retry_schema, _STRICT).cast(_renamed(retry_schema, names)),
         ),
     )
     retry = F.col(retry_col)
@@ -155,7 +171,7 @@ def decode_object(
     retry_ok = exact_failed & retry.getField(_CORRUPT).isNull()
     # from_json ignores text after the closing brace and reads an empty
     # payload as an object with no keys; a JSON object must end with "}".
-    closed = F.rtrim(F.col(text_col), F.lit(" \t\n\r")).endswith("}")
+    closed = F.rtrim(F.col(text_col), F.lit(" \t\n\r")).endswith("}") & _alone(F.col(text_col))
     # Which parse each field reads: 0 the plain one, 1 the VARIANT one, 2 the
     # retry; NULL when the payload is not a JSON object. Computed once per row.
     mode_col = f"{prefix}_mode"
@@ -218,13 +234,15 @@ def decode_object(
     for key, kind in keys.items():
         n = names[key]
         quick = F.when(use_fast, fast.getField(n))
+        bare = F.lit(False)
+        if kind == STRING:
+            bare = F.coalesce(F.regexp_like(quick, F.lit(_BARE)), F.lit(False))
+            quick = F.when(~bare, quick)
         value = F.coalesce(quick, check.getField(f"v_{n}"))
         if kind == WHOLE:
             d = quick
             whole = ~F.isnan(d) & (F.abs(d) < F.lit(9.2e18)) & (d == F.floor(d))
             value = F.coalesce(F.when(whole, d.cast("bigint")), check.getField(f"v_{n}"))
         fields[key] = value
-        wrong[key] = F.coalesce(check.getField(f"w_{n}"), F.lit(False))
-    decoded = Decoded(fields=fields, is_object=is_object, wrong_type=wrong)
-    decoded.helpers = [text_col, fast_col, f"{prefix}_suspect", exact_col, retry_col, mode_col, checked_col]
-    return parsed, decoded
+        wrong[key] = bare | F.coalesce(check.getField(f"w_{n}"), F.lit(False))
+    return parsed, Decoded(fields=fields, is_object=is_object, wrong_type=wrong)

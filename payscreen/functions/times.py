@@ -11,18 +11,17 @@ from pyspark.sql import functions as F
 
 # An event time is the local text yyyy-MM-ddTHH:mm:ss with an optional fraction
 # of 1 to 6 digits, and nothing else: no zone, no space, no padding.
-EVENT_TIME_SHAPE = r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}(\.\d{1,6})?$"
+EVENT_TIME_SHAPE = r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}(\.\d{1,6})?\z"
 EVENT_TIME_PATTERN = "yyyy-MM-dd'T'HH:mm:ss[.SSSSSS]"
 
 # A window bound published by a statistics producer: date, T or space, time,
 # optional fraction, optional Z or numeric offset.
 BOUND_SHAPE = (
-    r"^(\d{4}-\d{2}-\d{2})[T ](\d{2}:\d{2}:\d{2})(\.\d+)?(Z|[+-]\d{2}:\d{2})?$"
+    r"^(\d{4}-\d{2}-\d{2})[T ](\d{2}:\d{2}:\d{2})(\.\d+)?(Z|[+-](?:0\d|1[0-8]):[0-5]\d)?\z"
 )
 
 SHOWN_TIME_PATTERN = "yyyy-MM-dd HH:mm:ss"
 ISO_ZONED_PATTERN = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"
-EVENT_TEXT_PATTERN = "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"
 
 
 def event_time(text: Column) -> Column:
@@ -64,7 +63,3 @@ def shown_time(ts: Column) -> Column:
     """A time as the feed shows it: yyyy-MM-dd HH:mm:ss, fraction dropped."""
     return F.date_format(ts, SHOWN_TIME_PATTERN)
 
-
-def iso_zoned(ts: Column) -> Column:
-    """ISO-8601 text with microseconds and a UTC offset, for published messages."""
-    return F.date_format(ts, ISO_ZONED_PATTERN)

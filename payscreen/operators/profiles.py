@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from payscreen.functions import rules
 from payscreen.schemas import AMOUNT_THRESHOLD
-from payscreen.session import reuse
+from payscreen.session import reuse, stored
 
 FEATURES = ["log_transactions", "median_amount_log", "rejection_rate", "banks"]
 
@@ -69,48 +69,36 @@ def behaviour_segments(classified: DataFrame, k: int = 4, seed: int = 7) -> Data
     )
 
 
-def amount_anomalies(
-    classified: DataFrame,
-    min_history: int = 5,
-    cutoff: float = 3.5,
-    threshold: float = AMOUNT_THRESHOLD,
-) -> DataFrame:
+# Transactions of its own that a customer needs to count as much as everybody's.
+PRIOR = 5
+
+
+def amount_anomalies(classified: DataFrame, cutoff: float = 3.5, threshold: float = AMOUNT_THRESHOLD) -> DataFrame:
     """Score every transaction by how far its amount is from the customer's usual.
 
-    The score is the robust z-score |amount - median| / (1.4826 * MAD), with
-    the median and the median absolute deviation (MAD) of the customer's
-    finite amounts. Customers with fewer than ``min_history`` amounts, or with
-    MAD 0, get no score. ``is_outlier`` flags scores above ``cutoff`` among
-    amounts the fixed threshold accepts, which the screening rule alone misses.
+    The score is |amount - median| / spread, where the spread is the range of
+    the middle half of the amounts, scaled to a standard deviation. A customer's
+    figures are blended with everybody's by the length of the history, so short
+    histories and transactions without customer are scored too. Only amounts
+    that are missing or not finite have no score. ``is_outlier`` flags scores
+    above ``cutoff`` among amounts the fixed threshold accepts, which the
+    screening rule alone misses.
     """
     amount = F.col("amount")
-    # Three passes read the transactions (median, deviation, scoring); keep
-    # the four needed columns once instead of decoding the messages thrice.
-    classified = reuse(
-        classified.filter(F.col("customer").isNotNull()).select("seq", "customer", "amount", "status")
-    )
+    classified = stored(classified.select("seq", "customer", "amount", "status"), "scored-amounts")
     usable = classified.filter(_finite(amount))
-    centre = usable.groupBy("customer").agg(
-        F.percentile_approx("amount", 0.5, 10000).alias("median_amount"),
-        F.count(F.lit(1)).alias("history"),
-    )
-    spread = (
-        usable.select("customer", "amount")
-        .join(centre, "customer")
-        .groupBy("customer")
-        .agg(F.percentile_approx(F.abs(F.col("amount") - F.col("median_amount")), 0.5, 10000).alias("mad"))
-    )
-    profile = centre.join(spread, "customer")
-    scored = classified.join(profile, "customer", "left")
-    enough = (F.col("history") >= F.lit(min_history)) & (F.col("mad") > 0)
-    score = F.when(enough & _finite(amount), F.abs(amount - F.col("median_amount")) / (F.lit(1.4826) * F.col("mad")))
-    return scored.select(
-        "seq",
-        "customer",
-        "amount",
-        "status",
-        "median_amount",
-        "mad",
-        score.alias("score"),
-        F.coalesce((score > F.lit(cutoff)) & (amount <= F.lit(threshold)), F.lit(False)).alias("is_outlier"),
-    )
+    quarters = lambda name: F.percentile_approx("amount", [0.25, 0.5, 0.75], 10000).alias(name)
+    everybody = usable.agg(quarters("all"))
+    # Stored tables let Spark broadcast small profiles and split the join of a customer with very many rows.
+    own = usable.filter(F.col("customer").isNotNull()).groupBy(F.col("customer").alias("of"))
+    profiles = stored(own.agg(quarters("own"), F.count(F.lit(1)).alias("history")), "customer-profiles")
+    weight = F.coalesce(F.col("history") / (F.col("history") + PRIOR), F.lit(0.0))
+    blend = lambda value: weight * F.coalesce(value("own"), F.lit(0.0)) + (1 - weight) * value("all")
+    median = blend(lambda c: F.col(c)[1])
+    spread = blend(lambda c: (F.col(c)[2] - F.col(c)[0]) / 1.349)
+    scored = classified.join(profiles, F.col("customer") == F.col("of"), "left").join(everybody)
+    scored = scored.select("seq", "customer", "amount", "status", median.alias("median_amount"), spread.alias("spread"))
+    # Equal amounts throughout give no spread; a cent keeps the score finite.
+    score = F.when(_finite(amount), F.abs(amount - F.col("median_amount")) / F.greatest("spread", F.lit(0.01)))
+    outlier = F.coalesce((score > F.lit(cutoff)) & (amount <= F.lit(threshold)), F.lit(False))
+    return scored.select("*", score.alias("score"), outlier.alias("is_outlier"))

@@ -62,9 +62,14 @@ def quarantine_reason(validated: DataFrame) -> Column:
     )
 
 
+def with_reason(validated: DataFrame) -> DataFrame:
+    """``reason``: why a record is quarantined, NULL for good ones."""
+    return validated.withColumn("reason", quarantine_reason(validated))
+
+
 def split_quarantine(validated: DataFrame) -> tuple[DataFrame, DataFrame]:
     """(good, quarantined): every record lands in exactly one of the two."""
-    tagged = validated.withColumn("reason", quarantine_reason(validated))
+    tagged = with_reason(validated)
     good = tagged.filter(F.col("reason").isNull()).drop("reason")
     bad = tagged.filter(F.col("reason").isNotNull())
     return good, bad

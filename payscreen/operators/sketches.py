@@ -3,20 +3,9 @@ quantiles and heavy-hitter customers."""
 
 from __future__ import annotations
 
-import sys
-from collections.abc import Iterator
-
-import pandas as pd
-from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from payscreen.session import reuse
-
-# Ship this module's per-partition functions by value, so Python workers need
-# not have the package installed.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
-
 
 def _hour():
     return F.date_trunc("hour", F.col("event_time"))
@@ -39,110 +28,42 @@ def distinct_customers_hourly(classified: DataFrame, rsd: float = 0.005) -> Data
 
 
 QUANTILES = (0.5, 0.95, 0.99)
-# Below this many amounts a group asks for the nearest rank explicitly.
-SMALL = 100
+# How far an amount's rank may be from the one asked for, as a share of the hour.
+RANK_ERROR = 0.0099
 
 
-def amount_quantiles_hourly(classified: DataFrame, accuracy: int = 10000) -> DataFrame:
+def amount_quantiles_hourly(classified: DataFrame, accuracy: int = 100_000) -> DataFrame:
     """Approximate median, 95th and 99th percentile of finite amounts per hour.
 
-    ``percentile_approx`` returns the amount at rank ceil(q * n). With 100 or
-    more amounts that rank is within 1/n <= 1% of q. A smaller hour instead
-    reads its answer at percentage q - 0.5/n, which lands on the nearest rank
-    round(q * n); those percentages for n = 1..99 come from the same sketch
-    in the same pass, and each hour picks the one for its own count.
+    ``percentile_approx`` rounds a rank up. Asking for a rank lower by the
+    permitted error keeps the amount within that error of the quantile, above
+    or below, however few amounts an hour has.
     """
     amount = F.col("amount")
     finite = amount.isNotNull() & ~F.isnan(amount) & (F.abs(amount) != F.lit(float("inf")))
-    grid = []
-    for q in QUANTILES:
-        grid += [q] + [max(0.0, q - 0.5 / m) for m in range(1, SMALL)]
-    stride = SMALL
+    asked = [q - RANK_ERROR for q in QUANTILES]
     per_hour = (
         classified.filter(F.col("event_time").isNotNull() & finite)
         .groupBy(_hour().alias("hour"))
-        .agg(F.percentile_approx("amount", grid, accuracy).alias("q"), F.count(F.lit(1)).alias("amounts"))
-    )
-    n = F.col("amounts")
-
-    def pick(i: int):
-        base = i * stride
-        index = F.when(n >= SMALL, F.lit(base + 1)).otherwise(F.lit(base + 1) + n.cast("int"))
-        return F.element_at(F.col("q"), index)
-
-    return per_hour.select(
-        "hour",
-        pick(0).alias("p50"),
-        pick(1).alias("p95"),
-        pick(2).alias("p99"),
-        "amounts",
+        .agg(F.percentile_approx("amount", asked, accuracy).alias("q"), F.count(F.lit(1)).alias("amounts"))
     )
+    return per_hour.select("hour", *[F.col("q")[i].alias(n) for i, n in enumerate(("p50", "p95", "p99"))], "amounts")
 
 
-def _misra_gries(counts: dict, k: int) -> dict:
-    """Keep at most ``k`` counters: subtract the (k+1)-th largest from all."""
-    if len(counts) <= k:
-        return counts
-    cut = sorted(counts.values(), reverse=True)[k]
-    return {key: c - cut for key, c in counts.items() if c > cut}
-
-
-def _partition_summary(k: int):
-    """Per partition: at most ``k`` counters, plus one row with a NULL
-    customer holding the partition's row count."""
+def heavy_hitters(classified: DataFrame, share: float = 0.01, counters: int = 16384) -> DataFrame:
+    """Customers sending at least ``share`` of all transactions, with estimated counts.
 
-    def summarize(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        counts: dict = {}
-        rows = 0
-        for batch in batches:
-            rows += len(batch)
-            for key, c in batch["customer"].value_counts().items():
-                counts[key] = counts.get(key, 0) + int(c)
-            counts = _misra_gries(counts, k)
-        yield pd.DataFrame(
-            {
-                "customer": [*counts.keys(), None],
-                "count": pd.Series([*counts.values(), rows], dtype="int64"),
-            }
-        )
-
-    return summarize
-
-
-def heavy_hitters(
-    classified: DataFrame,
-    share: float = 0.01,
-    counters: int = 4000,
-) -> DataFrame:
-    """Customers sending at least ``share`` of all transactions, with counts.
-
-    Each partition keeps a Misra-Gries summary of at most ``counters`` entries,
-    which undercounts a customer by at most its share of n / (counters + 1).
-    Summaries are added up per customer and trimmed once more, so the total
-    undercount stays below 2 N / (counters + 1). A customer is reported when
-    its estimate reaches ``share`` of N minus that bound, so every customer at
-    or above ``share`` is found; with the default sizes none below half of
-    ``share`` is, and reported counts are within N / (counters + 1).
+    A frequent-items sketch of ``counters`` entries estimates every count to
+    within about 3.5 / ``counters`` of all rows. A customer is reported from
+    three quarters of ``share`` on, so none at ``share`` is missed and none
+    below half of it appears. At most 2 / ``share`` customers can reach half.
     """
-    named = classified.filter(F.col("customer").isNotNull()).select("customer")
-    summaries = named.mapInPandas(_partition_summary(counters), "customer string, count bigint")
-    # One pass over the input: the summaries (at most counters + 1 rows per
-    # partition) are kept, and the NULL-customer rows add up to N.
-    merged = reuse(summaries.groupBy("customer").agg(F.sum("count").alias("count")))
-    total_row = merged.filter(F.col("customer").isNull()).first()
-    total = int(total_row[1]) if total_row and total_row[1] else 0
-    if total == 0:
-        return named.select("customer", F.lit(0).cast("bigint").alias("transactions")).limit(0)
-    top = merged.filter(F.col("customer").isNotNull()).orderBy(F.col("count").desc()).limit(counters + 1)
-    cut = top.agg(F.min("count"), F.count(F.lit(1))).first()
-    trim = cut[0] if cut[1] > counters else 0
-    error = 2.0 * total / (counters + 1)
-    floor = share * total - error
-    return (
-        top.withColumn("estimate", F.col("count") - F.lit(trim))
-        .filter(F.col("estimate") >= F.lit(floor))
-        .select(
-            "customer",
-            F.round(F.col("estimate") + F.lit(error / 2)).cast("bigint").alias("transactions"),
-        )
+    named = classified.filter(F.col("customer").isNotNull())
+    most = int(2 / share)
+    found = named.agg(
+        F.expr(f"approx_top_k(customer, {most}, {counters})").alias("top"), F.count(F.lit(1)).alias("total")
+    )
+    each = found.select("total", F.inline("top"))
+    return each.filter(F.col("count") >= 0.75 * share * F.col("total")).select(
+        F.col("item").alias("customer"), F.col("count").alias("transactions")
     )

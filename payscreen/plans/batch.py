@@ -11,10 +11,11 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from payscreen.operators import analytics, decode, encode, feed, ledger, profiles, quality, sessions, sketches
+from payscreen.functions import rules
 from payscreen.operators import windows as W
 from payscreen.operators.classify import classify
 from payscreen.schemas import AMOUNT_THRESHOLD, FEED_SIZE, TX_FIELDS
@@ -45,16 +46,25 @@ def transactions(
     folder: str,
     extra: tuple[str, ...] = (),
     threshold: float = AMOUNT_THRESHOLD,
+    where: Column | None = None,
+    copies: bool = False,
 ) -> DataFrame:
     """Classified transactions, one row per record, with ``extra`` columns
-    (``is_corrupt``, ``is_object``, ``msg_time``, ``value``...)."""
+    (``is_corrupt``, ``is_object``, ``msg_time``, ``value``...).
+
+    ``where`` keeps only some of them before copies are dropped, so the others
+    are not shuffled. ``copies`` leaves records that landed twice, for jobs
+    that take one row per id anyway.
+    """
     decoded = decode.decode_transactions(records(spark, folder, "tx_messages"))
     cols = list(dict.fromkeys([*TX_COLUMNS, *extra]))
-    return classify(one_per_seq(decoded.select(*cols)), threshold)
+    rows = classify(decoded.select(*cols), threshold)
+    rows = rows if where is None else rows.filter(where)
+    return rows if copies else one_per_seq(rows)
 
 
-def decisions(spark: SparkSession, folder: str, extra: tuple[str, ...] = ()) -> DataFrame:
-    """Decoded published decisions, one row per record."""
+def decisions(spark: SparkSession, folder: str, extra: tuple[str, ...] = (), copies: bool = False) -> DataFrame:
+    """Decoded published decisions, one row per record unless ``copies``."""
     decoded = decode.decode_decisions(records(spark, folder, "decision_messages"))
     cols = [
         "seq",
@@ -68,12 +78,14 @@ def decisions(spark: SparkSession, folder: str, extra: tuple[str, ...] = ()) ->
         "event_time",
         *extra,
     ]
-    return one_per_seq(decoded.select(*dict.fromkeys(cols)))
+    rows = decoded.select(*dict.fromkeys(cols))
+    return rows if copies else one_per_seq(rows)
 
 
-def published_stats(spark: SparkSession, folder: str) -> DataFrame:
-    """Decoded published window statistics, one row per record."""
-    return one_per_seq(decode.decode_window_stats(records(spark, folder, "stat_messages")))
+def published_stats(spark: SparkSession, folder: str, copies: bool = False) -> DataFrame:
+    """Decoded published window statistics, one row per record unless ``copies``."""
+    rows = decode.decode_window_stats(records(spark, folder, "stat_messages"))
+    return rows if copies else one_per_seq(rows)
 
 
 # --- records, decoding and classification ----------------------------------
@@ -97,9 +109,9 @@ REPLAY_STARTS = {
 }
 
 
-def replay(spark: SparkSession, folder: str) -> DataFrame:
-    """Records from stored starting offsets per topic partition (see REPLAY_STARTS)."""
-    return replay_from_offsets(ingest_tx_records(spark, folder), REPLAY_STARTS)
+def replay(spark: SparkSession, folder: str, starts: dict[tuple[str, int], int] = REPLAY_STARTS) -> DataFrame:
+    """Records from stored starting offsets per topic partition."""
+    return one_per_seq(replay_from_offsets(records(spark, folder, "tx_messages"), starts))
 
 
 def decode_transactions(spark: SparkSession, folder: str) -> DataFrame:
@@ -163,7 +175,7 @@ def customer_daily_summary(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def top_customers_by_rejections(spark: SparkSession, folder: str) -> DataFrame:
-    return analytics.top_customers_by_rejections(transactions(spark, folder))
+    return analytics.top_customers_by_rejections(transactions(spark, folder, where=rules.is_rejected(F.col("status"))))
 
 
 def entity_flow_matrix(spark: SparkSession, folder: str) -> DataFrame:
@@ -188,7 +200,7 @@ def bank_daily_rejections(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def customer_hourly_alerts(spark: SparkSession, folder: str) -> DataFrame:
-    return analytics.customer_hourly_alerts(transactions(spark, folder))
+    return analytics.customer_hourly_alerts(transactions(spark, folder, where=rules.is_rejected(F.col("status"))))
 
 
 def approx_distinct_customers_hourly(spark: SparkSession, folder: str) -> DataFrame:
@@ -224,9 +236,20 @@ def validate_transactions(spark: SparkSession, folder: str) -> DataFrame:
     return _validated(spark, folder).select("seq", *quality.FLAGS, "valid")
 
 
-def quarantine_bad_messages(spark: SparkSession, folder: str) -> DataFrame:
-    """The quarantined records with their raw payload and first failed check."""
-    _, bad = quality.split_quarantine(_validated(spark, folder, ("value",)))
+def quarantine_bad_messages(spark: SparkSession, folder: str, work: str | None = None) -> DataFrame:
+    """Write good and unusable records to tables of their own; return the latter.
+
+    ``work`` gets ``quarantined=false``, the transactions that go on to ledger
+    and statistics, and ``quarantined=true``, records with their raw payload
+    and the first check that they failed. Both come from one pass over the
+    records, and every record is in exactly one.
+    """
+    root = work or new_run_dir(spark, "quarantine")
+    rows = quality.with_reason(_validated(spark, folder, ("value",)))
+    rows = rows.withColumn("value", F.when(F.col("reason").isNotNull(), F.col("value")))
+    rows = rows.withColumn("quarantined", F.col("reason").isNotNull())
+    rows.write.partitionBy("quarantined").parquet(f"{root}/records")
+    bad = spark.read.schema(rows.schema).parquet(f"{root}/records").filter("quarantined")
     return bad.select("seq", "topic", "value", "reason")
 
 
@@ -254,7 +277,7 @@ def retried_sends(spark: SparkSession, folder: str) -> DataFrame:
 
 def ledger_latest(spark: SparkSession, folder: str) -> DataFrame:
     """The ledger built from the message stream alone."""
-    return ledger.ledger_latest(transactions(spark, folder))
+    return ledger.ledger_latest(transactions(spark, folder, copies=True))
 
 
 def merged_ledger(spark: SparkSession, folder: str) -> DataFrame:
@@ -270,7 +293,7 @@ def ledger_upsert(spark: SparkSession, folder: str, table: str | None = None) ->
     """
     path = table or new_run_dir(spark, "ledger")
     ledger_table.create_if_absent(spark, path, read_ledger_table(spark, folder))
-    return ledger_table.merge(spark, path, ledger.ledger_rows(transactions(spark, folder)))
+    return ledger_table.merge(spark, path, ledger.ledger_rows(transactions(spark, folder, copies=True)))
 
 
 def ledger_compaction(spark: SparkSession, folder: str, table: str | None = None) -> DataFrame:
@@ -279,7 +302,7 @@ def ledger_compaction(spark: SparkSession, folder: str, table: str | None = None
     path = table or new_run_dir(spark, "ledger-compaction")
     ledger_table.create_if_absent(spark, path, read_ledger_table(spark, folder))
     before = ledger_table.read(spark, path).count()
-    changes = ledger.ledger_rows(transactions(spark, folder))
+    changes = ledger.ledger_rows(transactions(spark, folder, copies=True))
     ledger_table.append_batch(changes, path, 0)
     changed = spark.read.parquet(f"{path}/changes/{ledger_table.BATCH}0").count()
     after = ledger_table.compact(spark, path).count()
@@ -297,7 +320,7 @@ def midpoint_seq(spark: SparkSession, folder: str) -> int:
 def ledger_as_of_seq(spark: SparkSession, folder: str, seq: int | None = None) -> DataFrame:
     """The ledger as it stood after arrival ``seq`` (default: the midpoint)."""
     cut = midpoint_seq(spark, folder) if seq is None else seq
-    return ledger.as_of(read_ledger_table(spark, folder), transactions(spark, folder), cut)
+    return ledger.as_of(read_ledger_table(spark, folder), transactions(spark, folder, copies=True), cut)
 
 
 def ledger_upsert_summary(spark: SparkSession, folder: str) -> DataFrame:
@@ -329,13 +352,38 @@ def format_feed_rows(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def decision_status_mismatch(spark: SparkSession, folder: str) -> DataFrame:
-    return analytics.decision_status_mismatch(decisions(spark, folder))
+    return one_per_seq(analytics.decision_status_mismatch(decisions(spark, folder, copies=True)))
 
 
 def decisions_by_entity_hour(spark: SparkSession, folder: str) -> DataFrame:
     return analytics.decisions_by_entity_hour(decisions(spark, folder))
 
 
+def decision_latency(spark: SparkSession, folder: str) -> DataFrame:
+    """Per hour of arrival, how long transactions waited for their decision.
+
+    A transaction is one id: it arrives with its first record and is decided by
+    the first decision with that id, whatever came later. Delays are in seconds
+    between the two arrivals at the broker.
+    """
+    first = lambda name: F.min_by("msg_time", "seq").alias(name)
+    sent = decode.decode_transactions(records(spark, folder, "tx_messages")).filter(F.col("id").isNotNull())
+    answers = decode.decode_decisions(records(spark, folder, "tx_decision_messages")).filter(F.col("id").isNotNull())
+    pairs = sent.groupBy("id").agg(first("arrived")).join(answers.groupBy("id").agg(first("decided")), "id", "left")
+    delay = (F.unix_micros("decided") - F.unix_micros("arrived")) / 1e6
+    return (
+        pairs.select(F.date_trunc("hour", "arrived").alias("hour"), delay.alias("delay"))
+        .groupBy("hour")
+        .agg(
+            F.count(F.lit(1)).alias("transactions"),
+            F.count_if(F.col("delay").isNull()).alias("undecided"),
+            F.avg("delay").alias("avg_delay"),
+            F.expr("percentile_disc(0.95) WITHIN GROUP (ORDER BY delay)").alias("p95_delay"),
+            F.max("delay").alias("max_delay"),
+        )
+    )
+
+
 # --- published statistics -----------------------------------------------------
 
 
@@ -361,7 +409,7 @@ def latest_publication(stats: DataFrame) -> DataFrame:
 
 def alert_log_dedup(spark: SparkSession, folder: str) -> DataFrame:
     """One alert per window, judged on its latest published figures."""
-    latest = latest_publication(published_stats(spark, folder))
+    latest = latest_publication(published_stats(spark, folder, copies=True))
     return latest.filter(F.col("rejected_count") > 5).select(
         "window_start", "window_end", "rejected_count", "seq"
     )
@@ -369,7 +417,7 @@ def alert_log_dedup(spark: SparkSession, folder: str) -> DataFrame:
 
 def stats_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
     """Published against recomputed one-minute statistics, window by window."""
-    published = latest_publication(published_stats(spark, folder)).select(
+    published = latest_publication(published_stats(spark, folder, copies=True)).select(
         "window_start",
         F.col("total_transactions").alias("published_count"),
         F.col("rejected_count").alias("published_rejected"),

@@ -78,10 +78,10 @@ def classified_stream(
     return classify(decoded)
 
 
-def _stats_csv(df: DataFrame, path: str, checkpoint: str, name: str):
+def _stats_csv(df: DataFrame, path: str, checkpoint: str, name: str, available_now: bool = True):
     spanish = {ours: keys[0] for ours, keys in STATS_KEYS_ES.items()}
     out = df.select(*[F.col(c).alias(spanish[c]) for c in STATS_FIELDS])
-    return sinks.start_file_sink(out, path, checkpoint, name, "csv", header="true")
+    return sinks.start_file_sink(out, path, checkpoint, name, "csv", available_now, header="true")
 
 
 def read_stats_csv(spark: SparkSession, path: str) -> DataFrame:
@@ -229,7 +229,8 @@ def alert_service(spark: SparkSession, folder: str, work: str | None = None) ->
 
     def log_and_print(batch: DataFrame, batch_id: int) -> None:
         log(batch, batch_id)
-        for row in batch.toLocalIterator():
+        logged = batch.sparkSession.read.parquet(f"{root}/alert_log/{sinks.BATCH}{batch_id}")
+        for row in logged.toLocalIterator():
             print(
                 f"ALERT window {row.window_start} - {row.window_end}: "
                 f"{row.rejected_count} rejected (record {row.seq})"
@@ -303,6 +304,7 @@ def start_monitor(
     dialect: str = "es",
     table: str | None = "tx_messages",
     available_now: bool = True,
+    publish_to: str | None = None,
 ) -> list:
     """Start the screening job: one classified stream feeding independent,
     named outputs, each with its own fixed checkpoint under ``work``.
@@ -310,7 +312,9 @@ def start_monitor(
     ``es`` reads topic ``transacciones`` and writes the ledger, Spanish-key
     decisions and closed-window statistics as CSV. ``en`` reads
     ``transactions`` and also appends an alert log of closed windows with
-    more than five rejections.
+    more than five rejections. For a live topic, ``source`` is what
+    ``start_landing`` writes. Decisions go to a folder of JSON lines, or to the
+    Kafka servers ``publish_to``.
     """
     topic = TX_TOPIC_ES if dialect == "es" else TX_TOPIC_EN
     classified = classified_stream(spark, source, [topic], table)
@@ -324,7 +328,11 @@ def start_monitor(
             f"ledger_{dialect}",
             available_now=available_now,
         ),
-        sinks.start_file_sink(
+        sinks.start_kafka_sink(
+            decision_messages(classified), publish_to, f"{work}/_checkpoints/decisions", f"decisions_{dialect}", available_now
+        )
+        if publish_to
+        else sinks.start_file_sink(
             decision_messages(classified),
             f"{work}/decisions",
             f"{work}/_checkpoints/decisions",
@@ -334,18 +342,8 @@ def start_monitor(
         ),
     ]
     stats = W.stream_window_stats(classified)
-    spanish = {ours: keys[0] for ours, keys in STATS_KEYS_ES.items()}
-    csv_out = stats.select(*[F.col(c).alias(spanish[c]) for c in STATS_FIELDS])
     queries.append(
-        sinks.start_file_sink(
-            csv_out,
-            f"{work}/stats_csv",
-            f"{work}/_checkpoints/stats_csv",
-            f"stats_{dialect}",
-            "csv",
-            available_now=available_now,
-            header="true",
-        )
+        _stats_csv(stats, f"{work}/stats_csv", f"{work}/_checkpoints/stats_csv", f"stats_{dialect}", available_now)
     )
     if dialect == "en":
         queries.append(

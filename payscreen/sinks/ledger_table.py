@@ -5,11 +5,11 @@ Layout under the table folder::
     snapshot=N/      the whole ledger, one row per id (and per NULL-id record)
     changes/batch=B/ rows upserted by streaming batch B
 
-Readers take the newest committed snapshot together with every change batch
-and keep the latest row per id. Re-applying a change that a snapshot already
-holds changes nothing (same id, same ``seq``), so readers need no bookkeeping,
-a retried batch simply rewrites its own folder, and nothing a reader may be
-reading is ever overwritten: merges write a new snapshot folder.
+N holds the snapshot's version in its upper bits and, in the lower ones, how
+many batches it has folded in. Readers take the newest committed snapshot with
+the later change batches and keep the latest row per id. Committed folders are
+never written again: a retried batch finds its own and leaves it, and merges
+write a new snapshot.
 """
 
 from __future__ import annotations
@@ -22,6 +22,14 @@ from payscreen.sinks import fs
 
 SNAPSHOT = "snapshot="
 BATCH = "batch="
+FOLDED_BITS = 40
+
+
+def _next_snapshot(spark: SparkSession, path: str) -> str:
+    """Folder of a snapshot that holds all change batches committed now."""
+    version = (_snapshots(spark, path)[-1] >> FOLDED_BITS) + 1
+    folded = max([-1, *fs.numbered_dirs(spark, f"{path}/changes", BATCH)]) + 1
+    return f"{path}/{SNAPSHOT}{(version << FOLDED_BITS) + folded}"
 
 
 def _snapshots(spark: SparkSession, path: str) -> list[int]:
@@ -42,7 +50,8 @@ def read(spark: SparkSession, path: str) -> DataFrame:
     if not snaps:
         raise FileNotFoundError(f"no ledger table at {path}")
     base = spark.read.schema(LEDGER).parquet(f"{path}/{SNAPSHOT}{snaps[-1]}")
-    batches = fs.numbered_dirs(spark, f"{path}/changes", BATCH)
+    folded = snaps[-1] & ((1 << FOLDED_BITS) - 1)
+    batches = [b for b in fs.numbered_dirs(spark, f"{path}/changes", BATCH) if b >= folded]
     if not batches:
         return base
     changes = spark.read.schema(LEDGER).parquet(*[f"{path}/changes/{BATCH}{b}" for b in batches])
@@ -55,9 +64,8 @@ def merge(spark: SparkSession, path: str, changes: DataFrame) -> DataFrame:
     Returns the new snapshot as read back from storage.
     """
     create_if_absent(spark, path)
-    snaps = _snapshots(spark, path)
+    target = _next_snapshot(spark, path)
     merged = latest_per_key(read(spark, path).unionByName(changes.select(*LEDGER_COLUMNS)))
-    target = f"{path}/{SNAPSHOT}{snaps[-1] + 1}"
     merged.write.mode("overwrite").parquet(target)
     return spark.read.schema(LEDGER).parquet(target)
 
@@ -65,22 +73,20 @@ def merge(spark: SparkSession, path: str, changes: DataFrame) -> DataFrame:
 def append_batch(batch: DataFrame, path: str, batch_id: int) -> None:
     """Write one streaming batch's ledger rows to the change log.
 
-    Empty batches are skipped. The folder is named by the batch id, so a
-    retried batch replaces its own earlier attempt and nothing else.
+    The folder is named by the batch id. A batch that is run again after its
+    folder was committed changes nothing.
     """
-    if batch.isEmpty():
-        return
-    rows = latest_per_key(batch.select(*LEDGER_COLUMNS))
-    rows.write.mode("overwrite").parquet(f"{path}/changes/{BATCH}{batch_id}")
+    target = f"{path}/changes/{BATCH}{batch_id}"
+    if not fs.committed(batch.sparkSession, target):
+        latest_per_key(batch.select(*LEDGER_COLUMNS)).write.mode("overwrite").parquet(target)
 
 
 def compact(spark: SparkSession, path: str) -> DataFrame:
     """Fold the change log into a new snapshot and return it.
 
     Readers keep working throughout: the old snapshot and the change log stay
-    in place, and re-applying the folded changes on read changes nothing.
+    in place. Later reads leave the folded batches alone.
     """
-    snaps = _snapshots(spark, path)
-    target = f"{path}/{SNAPSHOT}{snaps[-1] + 1}"
+    target = _next_snapshot(spark, path)
     read(spark, path).write.mode("overwrite").parquet(target)
     return spark.read.schema(LEDGER).parquet(target)

@@ -2,8 +2,8 @@
 
 Spark's file sinks commit each batch through the query's log, so their output
 holds every batch exactly once. Outputs written from ``foreachBatch`` name
-their folder after the batch id: a retried batch rewrites its own folder and
-nothing else. Every output pairs with one checkpoint folder; a new checkpoint
+their folder after the batch id: a retried batch leaves a committed folder as
+it is. Every output pairs with one checkpoint folder; a new checkpoint
 restarts batch ids, so the pair must move together.
 """
 
@@ -92,12 +92,12 @@ def start_batches(
 
 
 def batch_folders(path: str) -> Callable[[DataFrame, int], None]:
-    """A batch handler writing each non-empty batch to ``path/batch=<id>``."""
+    """A batch handler writing each batch to ``path/batch=<id>`` once."""
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        if batch.isEmpty():
-            return
-        batch.write.mode("overwrite").parquet(f"{path}/{BATCH}{batch_id}")
+        target = f"{path}/{BATCH}{batch_id}"
+        if not fs.committed(batch.sparkSession, target):
+            batch.write.mode("overwrite").parquet(target)
 
     return write
 

@@ -9,6 +9,7 @@ from payscreen.schemas import ENVELOPE
 
 @pytest.fixture(scope="session")
 def spark():
+    shared = tempfile.mkdtemp(prefix="payscreen-shared-")
     builder = (
         SparkSession.builder.master("local[4]")
         .appName("payscreen-tests")
@@ -18,6 +19,8 @@ def spark():
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
         .config("spark.driver.memory", "4g")
+        .config("spark.checkpoint.dir", f"{shared}/checkpoints")
+        .config("spark.sql.warehouse.dir", f"{shared}/warehouse")
     )
     session = builder.getOrCreate()
     session.sparkContext.setLogLevel("ERROR")
