@@ -18,7 +18,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, functions as F
+from pyspark.sql import Column, DataFrame, functions as F
 from pyspark.sql.types import ArrayType, LongType
 
 from payscreen.llm.components import components
@@ -206,6 +206,12 @@ def _linked(pairs: DataFrame, classes: DataFrame, docs: DataFrame, percent: int)
     return seen.filter("sure = 1").select("a", "b").union(checked)
 
 
+def _closest(members: DataFrame, away: Column) -> DataFrame:
+    """For each class the pair (a, b) with the hub whose mark is closest."""
+    closest = members.groupBy("class").agg(F.min_by("hub", away).alias("hub"))
+    return closest.select(F.least("class", "hub").alias("a"), F.greatest("class", "hub").alias("b"))
+
+
 def near_duplicates(docs: DataFrame, percent: int = 75) -> DataFrame:
     """doc_id, n_shingles and component_id of every row of ``docs``.
 
@@ -218,8 +224,9 @@ def near_duplicates(docs: DataFrame, percent: int = 75) -> DataFrame:
     The classes that share a key are not compared with each other but with one
     of them, so very many similar documents give no more pairs than documents.
     First each class meets the likeliest of its keys' first classes. Then
-    classes that share a key and are still apart are compared with the key's
-    best linked class and a random one, until a turn links nothing new.
+    classes that share a key and are still apart meet the likeliest of their
+    keys' best linked classes and of random ones, until two turns in a row link
+    nothing new.
     """
     if not 75 <= percent <= 100:
         raise ValueError("percent must lie between 75 and 100")
@@ -237,36 +244,44 @@ def near_duplicates(docs: DataFrame, percent: int = 75) -> DataFrame:
         F.min("class").alias("hub"), F.max("class").alias("last"), F.min_by("mark", "class").alias("hub_mark")
     )
     shared = stored(shared.filter("hub < last").drop("last"), "shared-keys")
-    members = stored(keyed.join(shared, "key"), "key-members")
-
-    away = lambda one, other: F.bit_count(F.col(one).bitwiseXOR(F.col(other)))
-    near = members.filter((F.col("class") != F.col("hub")) & (away("mark", "hub_mark") <= MARK_BITS))
-    pairs = near.groupBy("class").agg(F.min_by("hub", away("mark", "hub_mark")).alias("a")).select("a", F.col("class").alias("b"))
+    # Unrelated sets share a key where its block holds only a common passage. They
+    # go at once: a similar set shares most of its keys for better reasons.
+    away = F.bit_count(F.col("mark").bitwiseXOR(F.col("hub_mark")))
+    members = stored(keyed.join(shared, "key").filter(away <= MARK_BITS).distinct(), "key-members")
+    pairs = _closest(members.filter("class <> hub"), away)
     links = stored(_linked(pairs, classes, docs, percent), "links")
-    turn = 0
-    while True:
-        labels = components(links)
+    members = members.select("key", "class", "mark")
+    turn = quiet = 0
+    labels = components(links)
+    while quiet < 2:
         turn += 1
         degree = links.select(F.col("a").alias("node")).union(links.select("b")).groupBy("node").agg(F.count("*").alias("degree"))
         nodes = stored(labels.join(degree, "node"), "nodes")
-        state = members.select("key", "class", "mark").distinct().join(nodes, F.col("class") == F.col("node"), "left").select(
+        state = members.join(nodes, F.col("class") == F.col("node"), "left").select(
             "key", "class", "mark", F.coalesce("component", "class").alias("component"), F.coalesce("degree", F.lit(0)).alias("degree")
         )
         state = stored(state, "key-states")
         hub = lambda order: F.max(F.struct(order.alias("order"), "class", "component", "mark"))
-        hubs = state.groupBy("key").agg(
+        mixed = state.groupBy("key").agg(
             F.min("component").alias("low"),
             F.max("component").alias("high"),
-            F.array(hub(F.col("degree")), hub(F.xxhash64("key", "class", F.lit(turn)))).alias("hubs"),
+            hub(F.col("degree")).alias("best"),
+            hub(F.xxhash64("key", "class", F.lit(turn))).alias("any"),
         )
-        hubs = stored(hubs.filter("low < high").select("key", F.expr("transform(hubs, h -> struct(h.class AS hub, h.component AS of, h.mark AS hub_mark))").alias("hubs")), "hubs")
-        apart = state.join(hubs, "key").select("class", "mark", "component", F.inline("hubs"))
-        apart = apart.filter((F.col("component") != F.col("of")) & (away("mark", "hub_mark") <= MARK_BITS))
-        apart = apart.select(F.least("class", "hub").alias("a"), F.greatest("class", "hub").alias("b")).distinct()
-        new = stored(_linked(apart, classes, docs, percent), "links")
-        if new.isEmpty():
-            break
-        links = links.union(new)
+        mixed = stored(mixed.filter("low < high").drop("low", "high"), "mixed-keys")
+        # Keys whose classes are all linked by now have done their work.
+        left = stored(state.join(mixed, "key"), "key-members")
+        members = left.select("key", "class", "mark")
+        apart = None
+        for name in ("best", "any"):
+            far = left.select("class", "mark", "component", f"{name}.component", f"{name}.class", f"{name}.mark")
+            far = far.toDF("class", "mark", "component", "of", "hub", "hub_mark").filter(F.col("component") != F.col("of"))
+            apart = _closest(far, away) if apart is None else apart.union(_closest(far, away))
+        new = stored(_linked(apart.distinct(), classes, docs, percent), "links")
+        quiet += 1
+        if not new.isEmpty():
+            links, quiet = links.union(new), 0
+            labels = components(links)
 
     named = classes.select("class", "first_id").join(labels, F.col("class") == F.col("node"), "left")
     named = named.select("class", "first_id", F.coalesce("component", "class").alias("component"))
