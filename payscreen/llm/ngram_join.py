@@ -224,9 +224,9 @@ def near_duplicates(docs: DataFrame, percent: int = 75) -> DataFrame:
     The classes that share a key are not compared with each other but with one
     of them, so very many similar documents give no more pairs than documents.
     First each class meets the likeliest of its keys' first classes. Then
-    classes that share a key and are still apart meet the likeliest of their
-    keys' best linked classes and of random ones, until two turns in a row link
-    nothing new.
+    classes that share a key and are still apart are compared with the key's
+    best linked class and a random one, until two turns in a row link nothing
+    new.
     """
     if not 75 <= percent <= 100:
         raise ValueError("percent must lie between 75 and 100")
@@ -275,8 +275,9 @@ def near_duplicates(docs: DataFrame, percent: int = 75) -> DataFrame:
         apart = None
         for name in ("best", "any"):
             far = left.select("class", "mark", "component", f"{name}.component", f"{name}.class", f"{name}.mark")
-            far = far.toDF("class", "mark", "component", "of", "hub", "hub_mark").filter(F.col("component") != F.col("of"))
-            apart = _closest(far, away) if apart is None else apart.union(_closest(far, away))
+            far = far.toDF("class", "mark", "component", "of", "hub", "hub_mark").filter((F.col("component") != F.col("of")) & (away <= MARK_BITS))
+            far = far.select(F.least("class", "hub").alias("a"), F.greatest("class", "hub").alias("b"))
+            apart = far if apart is None else apart.union(far)
         new = stored(_linked(apart.distinct(), classes, docs, percent), "links")
         quiet += 1
         if not new.isEmpty():
