@@ -22,17 +22,18 @@ from pyspark.sql import Column, DataFrame, functions as F
 from pyspark.sql.types import ArrayType, LongType
 
 from payscreen.llm.components import components
+from payscreen.llm.scratch import Scratch
 from payscreen.llm.tokens import mix, ngram_hashes, text_blocks, word_hashes
-from payscreen.session import stored
 
 #: Words in an n-gram.
 WORDS = 5
 #: Keys of a class in each size band. Two sets that are just similar enough
-#: share a key with a chance of one in four or better, so a pair is missed less
-#: than once in 500,000 times; at a similarity of 0.8, once in 10**8.
-KEYS = 48
-#: N-grams in a sketch block on average, at the lower end of a band.
-BLOCK_GRAMS = 3.0
+#: share a key with a chance of 0.45 or better, so a pair is missed less than
+#: once in 10**6 times; at a similarity of 0.8, once in 10**8.
+KEYS = 24
+#: N-grams in a sketch block on average, at the lower end of a band; twice as
+#: many at its upper end. Fewer leave blocks empty, more let them differ.
+BLOCK_GRAMS = 1.25
 #: Bits of 64 in which the marks of similar sets may differ; 8 are expected at
 #: the least similarity, 32 for unrelated sets.
 MARK_BITS = 25
@@ -44,8 +45,8 @@ _TURNS = np.random.default_rng(5).integers(1, 1 << 62, KEYS, np.uint64) * np.uin
 
 
 def _band(size: np.ndarray) -> np.ndarray:
-    """Number of the band of a set size; each band ends at 1.41 times its start."""
-    return np.floor(2 * np.log2(np.maximum(size, 1)) + 1e-9).astype(np.int64)
+    """Number of the band of a set size; each band ends at twice its start."""
+    return np.floor(np.log2(np.maximum(size, 1)) + 1e-9).astype(np.int64)
 
 
 def gram_sets(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -72,7 +73,7 @@ def block_keys(grams: np.ndarray, doc: np.ndarray, size: np.ndarray, band: np.nd
     The sketch of a band has so many blocks that each holds a few n-grams. If
     those are fewer than KEYS, the n-grams are dealt anew for more.
     """
-    blocks = np.maximum(2, np.round(2 ** (band / 2) / BLOCK_GRAMS)).astype(np.uint64)
+    blocks = np.maximum(2, np.round(2.0**band / BLOCK_GRAMS)).astype(np.uint64)
     out = np.zeros(len(size) * KEYS, np.uint64)
     place, mixed = doc, grams
     for turn in range(-(-KEYS // int(blocks.min())) if len(blocks) else 0):
@@ -106,6 +107,14 @@ def sketches(grams: np.ndarray, doc: np.ndarray, size: np.ndarray) -> list[bytes
     return [out[a:b].tobytes() for a, b in zip(start, start[1:])]
 
 
+def _class(grams: np.ndarray, at: np.ndarray) -> np.ndarray:
+    """A number for each set, the same for equal sets."""
+    size = np.diff(at)
+    total = np.zeros(len(size), np.uint64)
+    np.add.at(total, np.repeat(np.arange(len(size)), size), mix(grams))
+    return mix(total + size.astype(np.uint64)).astype(np.int64)
+
+
 def _described(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """class, size, mark, sketch and keys of each text, after the other columns."""
     for batch in batches:
@@ -113,16 +122,13 @@ def _described(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             grams, at = gram_sets(data, offsets)
             size = np.diff(at)
             doc = np.repeat(np.arange(len(size)), size)
-            total = np.zeros(len(size), np.uint64)
-            np.add.at(total, doc, mix(grams))
-            name = mix(total + size.astype(np.uint64))
             # A partner may have three quarters of the n-grams, and so stand in the band below.
             own, below = _band(size), _band(np.ceil(0.75 * size))
             keys = np.stack([block_keys(grams, doc, size, own), block_keys(grams, doc, size, below)], 1)
             keys[own == below, 1] = 0
             keys = keys.reshape(len(size), -1)
             held = pa.ListArray.from_arrays(np.concatenate([[0], np.cumsum((keys != 0).sum(1))]).astype(np.int32), pa.array(keys[keys != 0].astype(np.int64)))
-            made = [pa.array(name.astype(np.int64)), pa.array(size), pa.array(marks(grams, doc, len(size)).astype(np.int64)), pa.array(sketches(grams, doc, size), pa.binary()), held]
+            made = [pa.array(_class(grams, at)), pa.array(size), pa.array(marks(grams, doc, len(size)).astype(np.int64)), pa.array(sketches(grams, doc, size), pa.binary()), held]
             rest = batch.slice(row, len(size)).columns[1:]
             yield pa.RecordBatch.from_arrays([*rest, *made], [*batch.schema.names[1:], "class", "size", "mark", "sketch", "keys"])
 
@@ -151,22 +157,27 @@ def judge(a: bytes, b: bytes, size_a: int, size_b: int, percent: int) -> int | N
     return 1 if distance < expected - SURE * over * (2 / bits) ** 0.5 - 2 else None
 
 
+def _classes_of(texts: pa.Array) -> tuple[np.ndarray, list[np.ndarray]]:
+    """The class of each text and its n-grams."""
+    names, sets = [], []
+    for _, data, offsets in text_blocks(texts):
+        grams, at = gram_sets(data, offsets)
+        names.append(_class(grams, at))
+        sets += [grams[a:b] for a, b in zip(at, at[1:])]
+    return np.concatenate([*names, np.zeros(0, np.int64)]), sets
+
+
 def _texts_of(docs: DataFrame, wanted: DataFrame) -> DataFrame:
-    """class and n-gram set of each class in ``wanted`` (class, doc_id)."""
+    """class and a text of each class in ``wanted`` (class, wanted_id)."""
 
-    def sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def own(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            asked = batch.column(1).to_numpy()
-            for row, data, offsets in text_blocks(batch.column(0)):
-                grams, at = gram_sets(data, offsets)
-                total = np.zeros(len(at) - 1, np.uint64)
-                np.add.at(total, np.repeat(np.arange(len(total)), np.diff(at)), mix(grams))
-                name = mix(total + np.diff(at).astype(np.uint64)).astype(np.int64)
-                same = np.flatnonzero(name == asked[row : row + len(name)])
-                yield pa.record_batch({"class": name[same], "grams": pa.array([grams[at[i] : at[i + 1]].tobytes() for i in same], pa.binary())})
+            # Rows may share an id and yet differ in text.
+            same = _classes_of(batch["text"])[0] == batch["class"].to_numpy()
+            yield batch.filter(pa.array(same))
 
-    found = docs.join(wanted, docs["doc_id"].eqNullSafe(wanted["wanted_id"])).select("text", "class")
-    return found.mapInArrow(sets, "class long, grams binary").dropDuplicates(["class"])
+    found = docs.join(wanted, docs["doc_id"].eqNullSafe(wanted["wanted_id"])).select("class", "text")
+    return found.mapInArrow(own, "class long, text string").dropDuplicates(["class"])
 
 
 def _pairs_with(pairs: DataFrame, classes: DataFrame, columns: list[str]) -> DataFrame:
@@ -177,7 +188,7 @@ def _pairs_with(pairs: DataFrame, classes: DataFrame, columns: list[str]) -> Dat
     return pairs
 
 
-def _linked(pairs: DataFrame, classes: DataFrame, docs: DataFrame, percent: int) -> DataFrame:
+def _linked(pairs: DataFrame, classes: DataFrame, docs: DataFrame, percent: int, scratch: Scratch) -> DataFrame:
     """The pairs (a, b) of classes that are similar enough."""
 
     def judged(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -190,26 +201,21 @@ def _linked(pairs: DataFrame, classes: DataFrame, docs: DataFrame, percent: int)
     def compared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for b in batches:
             keep = []
-            for one, two in zip(b["grams_a"], b["grams_b"]):
-                x, y = (np.frombuffer(s.as_buffer(), np.uint64) for s in (one, two))
+            for x, y in zip(_classes_of(b["text_a"])[1], _classes_of(b["text_b"])[1]):
                 both = len(np.intersect1d(x, y, assume_unique=True))
                 keep.append(100 * both >= percent * (len(x) + len(y) - both))
             yield pa.record_batch({"a": b["a"], "b": b["b"]}).filter(pa.array(keep, pa.bool_()))
 
     sketched = _pairs_with(pairs, classes, ["sketch", "size"])
-    seen = stored(sketched.mapInArrow(judged, "a long, b long, sure int"), "judged-pairs")
+    seen = scratch.keep(sketched.mapInArrow(judged, "a long, b long, sure int"), "judged-pairs")
     unsure = seen.filter("sure IS NULL").select("a", "b")
     names = unsure.select(F.col("a").alias("class")).union(unsure.select("b")).distinct()
-    wanted = stored(names.join(classes, "class").select("class", F.col("first_id").alias("wanted_id")), "unsure-classes")
-    sets = stored(_texts_of(docs, wanted), "gram-sets")
-    checked = _pairs_with(unsure, sets, ["grams"]).mapInArrow(compared, "a long, b long")
-    return seen.filter("sure = 1").select("a", "b").union(checked)
-
-
-def _closest(members: DataFrame, away: Column) -> DataFrame:
-    """For each class the pair (a, b) with the hub whose mark is closest."""
-    closest = members.groupBy("class").agg(F.min_by("hub", away).alias("hub"))
-    return closest.select(F.least("class", "hub").alias("a"), F.greatest("class", "hub").alias("b"))
+    wanted = names.join(classes, "class").select("class", F.col("first_id").alias("wanted_id"))
+    texts = scratch.keep(_texts_of(docs, wanted), "unsure-texts")
+    checked = _pairs_with(unsure, texts, ["text"]).mapInArrow(compared, "a long, b long")
+    links = scratch.keep(seen.filter("sure = 1").select("a", "b").union(checked), "links")
+    scratch.drop(seen, texts)
+    return links
 
 
 def near_duplicates(docs: DataFrame, percent: int = 75) -> DataFrame:
@@ -230,37 +236,43 @@ def near_duplicates(docs: DataFrame, percent: int = 75) -> DataFrame:
     """
     if not 75 <= percent <= 100:
         raise ValueError("percent must lie between 75 and 100")
+    scratch = Scratch(docs.sparkSession, "near-duplicates")
     docs = docs.select("text", "doc_id")
     schema = docs.select("doc_id").schema.add("class", "long").add("size", "long").add("mark", "long").add("sketch", "binary").add("keys", ArrayType(LongType()))
-    rows = stored(docs.mapInArrow(_described, schema), "described-documents")
-    classes = stored(
-        rows.filter("size > 0").groupBy("class").agg(
-            F.min("doc_id").alias("first_id"), F.first("size").alias("size"), F.first("sketch").alias("sketch")
+    described = scratch.keep(docs.mapInArrow(_described, schema), "described-documents")
+    rows = scratch.keep(described.select("doc_id", "class", "size"), "documents")
+    classes = scratch.keep(
+        described.filter("size > 0").groupBy("class").agg(
+            F.min("doc_id").alias("first_id"), *[F.first(c).alias(c) for c in ("size", "mark", "sketch", "keys")]
         ),
         "classes",
     )
-    keyed = rows.select("class", "mark", F.explode("keys").alias("key"))
+    scratch.drop(described)
+    keyed = classes.select("class", "mark", F.explode("keys").alias("key"))
     shared = keyed.groupBy("key").agg(
         F.min("class").alias("hub"), F.max("class").alias("last"), F.min_by("mark", "class").alias("hub_mark")
     )
-    shared = stored(shared.filter("hub < last").drop("last"), "shared-keys")
+    shared = scratch.keep(shared.filter("hub < last").drop("last"), "shared-keys")
     # Unrelated sets share a key where its block holds only a common passage. They
     # go at once: a similar set shares most of its keys for better reasons.
     away = F.bit_count(F.col("mark").bitwiseXOR(F.col("hub_mark")))
-    members = stored(keyed.join(shared, "key").filter(away <= MARK_BITS).distinct(), "key-members")
-    pairs = _closest(members.filter("class <> hub"), away)
-    links = stored(_linked(pairs, classes, docs, percent), "links")
-    members = members.select("key", "class", "mark")
+    met = scratch.keep(keyed.join(shared, "key").filter(away <= MARK_BITS), "key-members")
+    scratch.drop(shared)
+    closest = met.filter("class <> hub").groupBy("class").agg(F.min(F.struct(away.alias("away"), "hub")).alias("to"))
+    tested = scratch.keep(closest.select(F.least("class", "to.hub").alias("a"), F.greatest("class", "to.hub").alias("b")).distinct(), "pairs")
+    links = _linked(tested, classes, docs, percent, scratch)
+    members, held = met.select("key", "class", "mark"), met
     turn = quiet = 0
-    labels = components(links)
+    labels = components(links, scratch)
     while quiet < 2:
         turn += 1
         degree = links.select(F.col("a").alias("node")).union(links.select("b")).groupBy("node").agg(F.count("*").alias("degree"))
-        nodes = stored(labels.join(degree, "node"), "nodes")
+        nodes = labels.join(degree, "node")
         state = members.join(nodes, F.col("class") == F.col("node"), "left").select(
             "key", "class", "mark", F.coalesce("component", "class").alias("component"), F.coalesce("degree", F.lit(0)).alias("degree")
         )
-        state = stored(state, "key-states")
+        state = scratch.keep(state, "key-states")
+        scratch.drop(held)
         hub = lambda order: F.max(F.struct(order.alias("order"), "class", "component", "mark"))
         mixed = state.groupBy("key").agg(
             F.min("component").alias("low"),
@@ -268,26 +280,30 @@ def near_duplicates(docs: DataFrame, percent: int = 75) -> DataFrame:
             hub(F.col("degree")).alias("best"),
             hub(F.xxhash64("key", "class", F.lit(turn))).alias("any"),
         )
-        mixed = stored(mixed.filter("low < high").drop("low", "high"), "mixed-keys")
         # Keys whose classes are all linked by now have done their work.
-        left = stored(state.join(mixed, "key"), "key-members")
-        members = left.select("key", "class", "mark")
+        left = scratch.keep(state.join(mixed.filter("low < high").drop("low", "high"), "key"), "key-members")
+        scratch.drop(state)
+        members, held = left.select("key", "class", "mark"), left
         apart = None
         for name in ("best", "any"):
             far = left.select("class", "mark", "component", f"{name}.component", f"{name}.class", f"{name}.mark")
             far = far.toDF("class", "mark", "component", "of", "hub", "hub_mark").filter((F.col("component") != F.col("of")) & (away <= MARK_BITS))
             far = far.select(F.least("class", "hub").alias("a"), F.greatest("class", "hub").alias("b"))
             apart = far if apart is None else apart.union(far)
-        new = stored(_linked(apart.distinct(), classes, docs, percent), "links")
+        apart = scratch.keep(apart.distinct().join(tested, ["a", "b"], "left_anti"), "pairs")
+        new = _linked(apart, classes, docs, percent, scratch)
+        tested = tested.union(apart)
         quiet += 1
         if not new.isEmpty():
             links, quiet = links.union(new), 0
-            labels = components(links)
+            scratch.drop(labels)
+            labels = components(links, scratch)
 
     named = classes.select("class", "first_id").join(labels, F.col("class") == F.col("node"), "left")
-    named = named.select("class", "first_id", F.coalesce("component", "class").alias("component"))
-    smallest = stored(named.groupBy("component").agg(F.min("first_id").alias("component_id")), "components")
-    named = stored(named.join(smallest, "component").select(F.col("class").alias("of"), "component_id"), "class-components")
-    result = rows.join(named, (F.col("class") == F.col("of")) & (F.col("size") > 0), "left")
+    named = scratch.keep(named.select("class", "first_id", F.coalesce("component", "class").alias("component")), "named-classes")
+    smallest = named.groupBy("component").agg(F.min("first_id").alias("component_id"))
+    of = scratch.keep(named.join(smallest, "component").select(F.col("class").alias("of"), "component_id"), "class-components")
+    scratch.drop(classes, labels, held, named)
+    result = rows.join(of, (F.col("class") == F.col("of")) & (F.col("size") > 0), "left")
     own = F.when(F.col("size") > 0, F.col("component_id")).otherwise(F.col("doc_id"))
     return result.select("doc_id", F.col("size").alias("n_shingles"), own.alias("component_id"))
