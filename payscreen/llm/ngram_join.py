@@ -188,8 +188,8 @@ def _pairs_with(pairs: DataFrame, classes: DataFrame, columns: list[str]) -> Dat
     return pairs
 
 
-def _linked(pairs: DataFrame, classes: DataFrame, docs: DataFrame, percent: int, scratch: Scratch) -> DataFrame:
-    """The pairs (a, b) of classes that are similar enough."""
+def _judged(pairs: DataFrame, classes: DataFrame, percent: int) -> DataFrame:
+    """The pairs (a, b) that may be similar enough by their sketches; ``sure`` is 1 or null."""
 
     def judged(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for b in batches:
@@ -198,6 +198,12 @@ def _linked(pairs: DataFrame, classes: DataFrame, docs: DataFrame, percent: int,
             batch = pa.record_batch({"a": b["a"], "b": b["b"], "sure": pa.array(sure, pa.int32())})
             yield batch.filter(pa.array([s != 0 for s in sure], pa.bool_()))
 
+    return _pairs_with(pairs, classes, ["sketch", "size"]).mapInArrow(judged, "a long, b long, sure int")
+
+
+def _compared(pairs: DataFrame, classes: DataFrame, docs: DataFrame, percent: int, scratch: Scratch) -> DataFrame:
+    """The pairs (a, b) that are similar enough by their texts."""
+
     def compared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for b in batches:
             keep = []
@@ -206,18 +212,21 @@ def _linked(pairs: DataFrame, classes: DataFrame, docs: DataFrame, percent: int,
                 keep.append(100 * both >= percent * (len(x) + len(y) - both))
             yield pa.record_batch({"a": b["a"], "b": b["b"]}).filter(pa.array(keep, pa.bool_()))
 
-    sketched = _pairs_with(pairs, classes, ["sketch", "size"])
-    seen = scratch.keep(sketched.mapInArrow(judged, "a long, b long, sure int"), "judged-pairs")
-    unsure = seen.filter("sure IS NULL").select("a", "b")
-    names = unsure.select(F.col("a").alias("class")).union(unsure.select("b")).distinct()
+    names = pairs.select(F.col("a").alias("class")).union(pairs.select("b")).distinct()
     wanted = names.join(classes, "class").select("class", F.col("first_id").alias("wanted_id"))
     texts = scratch.keep(_texts_of(docs, wanted), "unsure-texts")
-    checked = _pairs_with(unsure, texts, ["text"]).mapInArrow(compared, "a long, b long")
-    links = scratch.keep(seen.filter("sure = 1").select("a", "b").union(checked), "links")
-    scratch.drop(seen, texts)
+    links = scratch.keep(_pairs_with(pairs, texts, ["text"]).mapInArrow(compared, "a long, b long"), "links")
+    scratch.drop(texts)
     return links
 
 
+def _apart(pairs: DataFrame, labels: DataFrame) -> DataFrame:
+    """The pairs (a, b) that no chain of links joins yet."""
+    for side in ("a", "b"):
+        pairs = pairs.join(labels.select(F.col("node").alias(side), F.col("component").alias(f"of_{side}")), side, "left")
+    return pairs.filter(F.coalesce("of_a", "a") != F.coalesce("of_b", "b")).select("a", "b")
+
+
 def near_duplicates(docs: DataFrame, percent: int = 75) -> DataFrame:
     """doc_id, n_shingles and component_id of every row of ``docs``.
 
@@ -231,8 +240,9 @@ def near_duplicates(docs: DataFrame, percent: int = 75) -> DataFrame:
     of them, so very many similar documents give no more pairs than documents.
     First each class meets the likeliest of its keys' first classes. Then
     classes that share a key and are still apart are compared with the key's
-    best linked class and a random one, until two turns in a row link nothing
-    new.
+    best linked class and two random ones. Pairs that their sketches leave open
+    wait until a turn links nothing; those still apart are then compared by
+    their texts. The search ends when this links nothing either.
     """
     if not 75 <= percent <= 100:
         raise ValueError("percent must lie between 75 and 100")
@@ -260,11 +270,12 @@ def near_duplicates(docs: DataFrame, percent: int = 75) -> DataFrame:
     scratch.drop(shared)
     closest = met.filter("class <> hub").groupBy("class").agg(F.min(F.struct(away.alias("away"), "hub")).alias("to"))
     tested = scratch.keep(closest.select(F.least("class", "to.hub").alias("a"), F.greatest("class", "to.hub").alias("b")).distinct(), "pairs")
-    links = _linked(tested, classes, docs, percent, scratch)
+    seen = scratch.keep(_judged(tested, classes, percent), "judged-pairs")
+    links, unsure = seen.filter("sure = 1").select("a", "b"), seen.filter("sure IS NULL").select("a", "b")
     members, held = met.select("key", "class", "mark"), met
-    turn = quiet = 0
     labels = components(links, scratch)
-    while quiet < 2:
+    turn = 0
+    while True:
         turn += 1
         degree = links.select(F.col("a").alias("node")).union(links.select("b")).groupBy("node").agg(F.count("*").alias("degree"))
         nodes = labels.join(degree, "node")
@@ -274,30 +285,39 @@ def near_duplicates(docs: DataFrame, percent: int = 75) -> DataFrame:
         state = scratch.keep(state, "key-states")
         scratch.drop(held)
         hub = lambda order: F.max(F.struct(order.alias("order"), "class", "component", "mark"))
+        chance = lambda n: F.xxhash64("key", "class", F.lit(2 * turn + n))
         mixed = state.groupBy("key").agg(
             F.min("component").alias("low"),
             F.max("component").alias("high"),
             hub(F.col("degree")).alias("best"),
-            hub(F.xxhash64("key", "class", F.lit(turn))).alias("any"),
+            hub(chance(0)).alias("any"),
+            hub(chance(1)).alias("other"),
         )
         # Keys whose classes are all linked by now have done their work.
         left = scratch.keep(state.join(mixed.filter("low < high").drop("low", "high"), "key"), "key-members")
         scratch.drop(state)
         members, held = left.select("key", "class", "mark"), left
         apart = None
-        for name in ("best", "any"):
+        for name in ("best", "any", "other"):
             far = left.select("class", "mark", "component", f"{name}.component", f"{name}.class", f"{name}.mark")
             far = far.toDF("class", "mark", "component", "of", "hub", "hub_mark").filter((F.col("component") != F.col("of")) & (away <= MARK_BITS))
             far = far.select(F.least("class", "hub").alias("a"), F.greatest("class", "hub").alias("b"))
             apart = far if apart is None else apart.union(far)
         apart = scratch.keep(apart.distinct().join(tested, ["a", "b"], "left_anti"), "pairs")
-        new = _linked(apart, classes, docs, percent, scratch)
         tested = tested.union(apart)
-        quiet += 1
-        if not new.isEmpty():
-            links, quiet = links.union(new), 0
-            scratch.drop(labels)
-            labels = components(links, scratch)
+        seen = scratch.keep(_judged(apart, classes, percent), "judged-pairs")
+        new = seen.filter("sure = 1").select("a", "b")
+        unsure = unsure.union(seen.filter("sure IS NULL").select("a", "b"))
+        if new.isEmpty():
+            open_pairs = scratch.keep(_apart(unsure, labels), "open-pairs")
+            if open_pairs.isEmpty():
+                break
+            new, unsure = _compared(open_pairs, classes, docs, percent, scratch), open_pairs.limit(0)
+            if new.isEmpty():
+                break
+        links = links.union(new)
+        scratch.drop(labels)
+        labels = components(links, scratch)
 
     named = classes.select("class", "first_id").join(labels, F.col("class") == F.col("node"), "left")
     named = scratch.keep(named.select("class", "first_id", F.coalesce("component", "class").alias("component")), "named-classes")
