@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from payscreen.functions import rules
@@ -29,6 +29,16 @@ def latest(df: DataFrame, n: int = FEED_SIZE, order: str = "seq") -> DataFrame:
     return df.orderBy(F.col(order).desc()).limit(n)
 
 
+def newest(df: DataFrame, n: int = FEED_SIZE, order: str = "seq") -> DataFrame:
+    """All rows with one of the ``n`` highest values of ``order``, copies included.
+
+    Every task cuts its rows to its own ``n`` highest values first, so few
+    rows are gathered.
+    """
+    rank = F.dense_rank().over(Window.orderBy(F.col(order).desc()))
+    return df.withColumn("_rank", rank).filter(F.col("_rank") <= n).drop("_rank")
+
+
 def latest_with_ties(df: DataFrame, n: int = FEED_SIZE, order: str = "seq") -> DataFrame:
     """The ``n`` newest rows plus every row tied with the ``n``-th, newest first.
 

@@ -26,7 +26,6 @@ from payscreen.sources.landed import (
     read_ledger_table,
     read_topic_table,
     replay_from_offsets,
-    spread_by_seq,
 )
 
 TX_COLUMNS = ["seq", "topic", *TX_FIELDS]
@@ -37,8 +36,8 @@ CLASSIFIED_COLUMNS = [*TX_COLUMNS, "event_time", "status"]
 
 
 def records(spark: SparkSession, folder: str, table: str) -> DataFrame:
-    """Landed records of ``table``, spread over enough tasks to decode."""
-    return spread_by_seq(read_topic_table(spark, folder, table))
+    """Landed records of ``table``; they are decoded where they are read."""
+    return read_topic_table(spark, folder, table)
 
 
 def transactions(
@@ -340,8 +339,8 @@ def decode_decisions(spark: SparkSession, folder: str) -> DataFrame:
 
 def latest_decisions(spark: SparkSession, folder: str, n: int = FEED_SIZE) -> DataFrame:
     """The ``n`` most recent decisions by arrival, newest first."""
-    d = decisions(spark, folder, ("is_object",)).filter(F.col("id").isNotNull())
-    return feed.latest(d, n).select(
+    d = decisions(spark, folder, copies=True).filter(F.col("id").isNotNull())
+    return feed.latest(one_per_seq(feed.newest(d, n)), n).select(
         "seq", "id", "timestamp", "transaction_type", "amount", "source_entity", "status"
     )
 

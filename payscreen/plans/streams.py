@@ -53,27 +53,16 @@ def _work(spark: SparkSession, work: str | None, name: str) -> str:
     return work or new_run_dir(spark, name)
 
 
-def spread(records: DataFrame, tasks: int | None = None) -> DataFrame:
-    """Hash-partition stream records by ``seq`` over ``tasks`` tasks (default:
-    the cluster's parallelism) so decoding uses every core even when a
-    micro-batch comes from a few large files. Pass ``tasks=0`` for sources
-    that already split finely (many files, or Kafka with ``minPartitions``)."""
-    n = records.sparkSession.sparkContext.defaultParallelism if tasks is None else tasks
-    return records.repartition(n, "seq") if n else records
-
-
 def classified_stream(
     spark: SparkSession,
     folder: str,
     topics: list[str] | None = None,
     table: str | None = "tx_messages",
-    tasks: int | None = None,
 ) -> DataFrame:
     """Landed transaction records as a classified stream (copies not removed)."""
     records = read_landed_stream(spark, folder, table)
     if topics:
         records = records.filter(F.col("topic").isin(*topics))
-    records = spread(records, tasks)
     decoded = decode.decode_transactions(records).select(*TX_COLUMNS)
     return classify(decoded)
 

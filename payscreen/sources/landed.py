@@ -42,21 +42,6 @@ def one_per_seq(df: DataFrame) -> DataFrame:
     return df.dropDuplicates(["seq"])
 
 
-def spread_by_seq(records: DataFrame) -> DataFrame:
-    """Hash-partition records by ``seq`` when the scan yields too few tasks.
-
-    Decoding JSON is the costly step and runs once per scan task. A large
-    landed table already splits into many tasks and is left alone; a table
-    stored in a few large row groups is spread over the cluster first, by
-    ``seq``, which also places the copies of a record in one partition so
-    that dropping them needs no further shuffle.
-    """
-    wanted = records.sparkSession.sparkContext.defaultParallelism
-    if records.rdd.getNumPartitions() < wanted:
-        return records.repartition(wanted, "seq")
-    return records
-
-
 def replay_from_offsets(records: DataFrame, starts: Mapping[tuple[str, int], int]) -> DataFrame:
     """Records at or after a starting offset of their topic partition.
 
