@@ -34,6 +34,7 @@ from payscreen.schemas import (
 from payscreen.session import new_run_dir
 from payscreen.sinks import ledger_table
 from payscreen.streaming import sinks
+from payscreen.streaming.progress import TriggerLog
 from payscreen.streaming.sources import read_landed_stream
 
 TX_COLUMNS = ["seq", "topic", *TX_FIELDS]
@@ -359,21 +360,25 @@ def late_rows_by_trigger(
 
     ``source`` holds landed files in arrival order; each trigger takes
     ``files_per_trigger`` of them. The figures come from the query's progress
-    reports, one small row per trigger.
+    reports, one small row per trigger, and are kept in ``work``, so they cover
+    earlier runs too.
     """
     root = _work(spark, work, "late-rows")
     records = read_landed_stream(spark, source, table, files_per_trigger)
     classified = classify(decode.decode_transactions(records).select(*TX_COLUMNS))
     stats = W.stream_window_stats(classified)
-    spark.conf.set("spark.sql.streaming.numRecentProgressUpdates", "100000")
-    q = sinks.start_file_sink(stats, f"{root}/stats", f"{root}/_checkpoints/stats", "late_rows")
-    sinks.await_all([q])
-    rows = []
-    for p in q.recentProgress:
-        dropped = sum(op.numRowsDroppedByWatermark for op in p.stateOperators)
-        rows.append((p.batchId, p.numInputRows, dropped, p.eventTime.get("watermark")))
-    schema = "batch_id bigint, input_rows bigint, dropped_rows bigint, watermark string"
-    out = spark.createDataFrame(rows, schema)
+    log = TriggerLog()
+    spark.streams.addListener(log)
+    try:
+        q = sinks.start_file_sink(stats, f"{root}/stats", f"{root}/_checkpoints/stats", "late_rows")
+        sinks.await_all([q])
+        rows = log.rows(q)
+    finally:
+        spark.streams.removeListener(log)
+    spark.createDataFrame(rows, TriggerLog.SCHEMA).write.mode("append").parquet(f"{root}/triggers")
+    # A restart may report a trigger again, without input if it was complete.
+    seen = spark.read.schema(TriggerLog.SCHEMA).parquet(f"{root}/triggers").groupBy("batch_id")
+    out = seen.agg(F.max(F.struct("input_rows", "dropped_rows", "watermark")).alias("t")).select("batch_id", "t.*")
     return out.withColumn("watermark", F.to_timestamp("watermark")).orderBy("batch_id")
 
 
