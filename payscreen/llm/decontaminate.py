@@ -1,8 +1,10 @@
 """Benchmark items in training text, also in edited or paraphrased form.
 
-Items and documents meet through seeds: runs of a few words of an item that are
-rare among the documents. Where a document has a seed, the words around it are
-aligned with the item by Smith-Waterman, and the share of the item that the best
+Items and documents meet through seeds, the pairs of neighbouring words of an
+item. Edits cut a copy into runs of intact words, one more than there are edits
+at most, so a copy that scores high enough keeps a known number of seeds close
+together. Wherever a document has that many, the words around them are aligned
+with the item by Smith-Waterman, and the share of the item that the best
 alignment recovers is the score.
 """
 
@@ -18,7 +20,7 @@ from pyspark.sql import DataFrame, functions as F
 from payscreen.llm.tokens import ngram_hashes, text_blocks, word_hashes
 
 #: Words in a seed.
-SEED = 3
+SEED = 2
 #: Share of an item's words (matches less edits) from which a document is contaminated.
 THRESHOLD = 0.5
 #: Characters of items that are sent out together.
@@ -27,38 +29,46 @@ BLOCK_CHARS = 16 << 20
 
 @dataclass
 class Items:
-    """Benchmark items as word hashes, and their seeds in order."""
+    """Benchmark items as word hashes, and their seeds in order.
+
+    A copy that reaches the threshold has ``need`` of its item's seeds at least,
+    and its edits shift words by ``shift`` places at most.
+    """
 
     ids: list[int]
     words: list[np.ndarray]
+    size: np.ndarray
+    need: np.ndarray
+    shift: np.ndarray
     seeds: np.ndarray
     item: np.ndarray
     place: np.ndarray
 
     @classmethod
-    def of(cls, ids: list[int], texts: list[str]) -> Items:
+    def of(cls, ids: list[int], texts: list[str], threshold: float = THRESHOLD) -> Items:
         words = []
         for _, data, offsets in text_blocks(pa.array(texts, pa.string())):
             found, at = word_hashes(data, offsets, marks=False)
             words += [found[a:b] for a, b in zip(at, at[1:])]
+        size = np.array([len(w) for w in words], np.int64)
+        # Matches less edits reach threshold * size, and each edit parts one pair of matches.
+        need = np.maximum(1, np.ceil(threshold * size - 1e-9).astype(np.int64) - 1)
+        shift = np.floor((1 - threshold) * size + 1e-9).astype(np.int64)
         grams = [ngram_hashes(w, min(SEED, max(1, len(w)))) for w in words]
         seeds = np.concatenate([*grams, np.zeros(0, np.uint64)])
         item = np.repeat(np.arange(len(grams)), [len(g) for g in grams])
-        place = np.concatenate([*(np.arange(len(g)) for g in grams), np.zeros(0, np.int64)])
+        place = np.concatenate([*(np.arange(len(g)) for g in grams), np.zeros(0, np.int64)]).astype(np.int64)
+        # Without its seeds that most items share, a copy needs as many fewer.
+        _, same, count = np.unique(seeds, return_inverse=True, return_counts=True)
+        order = np.lexsort((place, -count[same], item))
+        rank = np.arange(len(seeds)) - np.searchsorted(item, item)
+        common = order[(rank < (need[item] - 1) // 2) & (count[same[order]] > 1)]
+        need -= np.bincount(item[common], minlength=len(size))
+        keep = np.ones(len(seeds), bool)
+        keep[common] = False
+        seeds, item, place = seeds[keep], item[keep], place[keep]
         order = np.argsort(seeds, kind="stable")
-        return cls(ids, words, seeds[order], item[order], place[order].astype(np.int64))
-
-    def rare(self, known: np.ndarray, documents: np.ndarray) -> Items:
-        """Only the rarer half of each item's seeds, by the documents that have them."""
-        at = np.searchsorted(known, self.seeds)
-        count = np.where((at < len(known)) & (known[np.minimum(at, len(known) - 1)] == self.seeds), documents[np.minimum(at, len(known) - 1)], 0) if len(known) else np.zeros(len(self.seeds))
-        keep = np.zeros(len(self.seeds), bool)
-        order = np.lexsort((self.place, count, self.item))
-        edges = np.searchsorted(self.item[order], np.arange(len(self.ids) + 1))
-        for a, b in zip(edges, edges[1:]):
-            if b > a:
-                keep[order[a:b]] = count[order[a:b]] <= count[order[(a + b - 1) // 2]]
-        return Items(self.ids, self.words, self.seeds[keep], self.item[keep], self.place[keep])
+        return cls(ids, words, size, need, shift, seeds[order], item[order], place[order])
 
 
 def seed_hits(items: Items, words: np.ndarray, at: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -112,7 +122,7 @@ def align(items: list[np.ndarray], texts: list[np.ndarray]) -> np.ndarray:
 
 
 def _candidates(items: Items, words: np.ndarray, at: np.ndarray) -> Iterator[tuple[int, int, int, int]]:
-    """(document, item, first word, end) of each stretch around seeds of an item."""
+    """(document, item, first word, end) of each stretch that may hold a copy of an item."""
     places, first = seed_hits(items, words, at)
     last = np.searchsorted(items.seeds, items.seeds[first], "right") if len(first) else first
     count = last - first
@@ -122,9 +132,13 @@ def _candidates(items: Items, words: np.ndarray, at: np.ndarray) -> Iterator[tup
     doc = np.searchsorted(at, places, "right") - 1
     order = np.lexsort((begin, item, doc))
     doc, item, begin = doc[order], item[order], begin[order]
-    size = np.array([len(w) for w in items.words])
-    # A copy spreads over its item's length, and edits may shift it by half of that.
-    start, end = begin - size[item] // 2, begin + size[item] + size[item] // 2
+    # The first seed of a copy has the others it needs within the copy's shift.
+    other = np.arange(len(doc)) + items.need[item] - 1
+    inside = np.flatnonzero(other < len(doc))
+    other = other[inside]
+    near = (doc[other] == doc[inside]) & (item[other] == item[inside]) & (begin[other] - begin[inside] <= items.shift[item[inside]])
+    doc, item, begin = (x[inside[near]] for x in (doc, item, begin))
+    start, end = begin - items.shift[item], begin + items.size[item] + items.shift[item]
     new = np.ones(len(doc), bool)
     new[1:] = (doc[1:] != doc[:-1]) | (item[1:] != item[:-1]) | (start[1:] > end[:-1])
     heads = np.flatnonzero(new)
@@ -134,7 +148,7 @@ def _candidates(items: Items, words: np.ndarray, at: np.ndarray) -> Iterator[tup
 
 
 def _scores(items: Items, words: np.ndarray, at: np.ndarray) -> dict[tuple[int, int], float]:
-    """Best score of each (document, item) pair that shares a seed."""
+    """Best score of each (document, item) pair that shares enough seeds."""
     found = sorted(_candidates(items, words, at), key=lambda c: c[3] - c[2])
     out: dict[tuple[int, int], float] = {}
     while found:
@@ -150,13 +164,14 @@ def contaminated(docs: DataFrame, benchmark: DataFrame, threshold: float = THRES
     """doc_id, item_id and score of each document that holds a benchmark item.
 
     ``score`` is the share of the item's words that the best alignment recovers,
-    less edits. Words are compared without case and punctuation. Null and empty
-    texts, and items without words, match nothing; rows without id are compared
-    like others. Repeated rows give repeated results; other columns are ignored.
-
-    The benchmark is broadcast ``block_chars`` characters at a time. For each
-    such block the documents are read twice: to count how many hold each seed,
-    and to align.
+    less edits; all pairs that reach ``threshold`` are found, if two words in a
+    row match (or the only word of an item). Words are compared without case and
+    punctuation. Null and empty texts, and items without words, match nothing;
+    rows without id are compared like others. Repeated rows give repeated
+    results; other columns are ignored.
+
+    The benchmark is broadcast ``block_chars`` characters at a time, and the
+    documents are read once for each such block.
     """
     spark = docs.sparkSession
     texts = docs.select("doc_id", "text")
@@ -166,31 +181,13 @@ def contaminated(docs: DataFrame, benchmark: DataFrame, threshold: float = THRES
     for block in range(blocks):
         rows = items.filter(F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks)) == block).collect()
         rows.sort(key=lambda r: (r["item_id"] is None, r["item_id"], r["text"]))
-        every = Items.of([r["item_id"] for r in rows], [r["text"] for r in rows])
-        shared = spark.sparkContext.broadcast(every)
+        shared = spark.sparkContext.broadcast(Items.of([r["item_id"] for r in rows], [r["text"] for r in rows], threshold))
 
-        def count(batches: Iterator[pa.RecordBatch], shared=shared) -> Iterator[pa.RecordBatch]:
-            items, total = shared.value, np.zeros(len(shared.value.seeds), np.int64)
-            for batch in batches:
-                for _, data, offsets in text_blocks(batch.column(0)):
-                    words, at = word_hashes(data, offsets, marks=False)
-                    places, seed = seed_hits(items, words, at)
-                    pairs = np.sort(seed * (len(at) + 1) + np.searchsorted(at, places, "right"))
-                    np.add.at(total, pairs[np.diff(pairs, prepend=-1) > 0] // (len(at) + 1), 1)
-            seen = np.flatnonzero(total)
-            yield pa.record_batch({"seed": items.seeds[seen].astype(np.int64), "n": total[seen]})
-
-        # One row per task and seed of this block: bounded by the block.
-        known = texts.select("text").mapInArrow(count, "seed long, n long").groupBy("seed").agg(F.sum("n").alias("n")).toArrow()
-        seeds = known["seed"].to_numpy().astype(np.uint64)
-        order = np.argsort(seeds)
-        rare = spark.sparkContext.broadcast(every.rare(seeds[order], known["n"].to_numpy()[order]))
-
-        def score(batches: Iterator[pa.RecordBatch], rare=rare) -> Iterator[pa.RecordBatch]:
+        def score(batches: Iterator[pa.RecordBatch], shared=shared) -> Iterator[pa.RecordBatch]:
             for batch in batches:
                 for row, data, offsets in text_blocks(batch.column(1)):
                     words, at = word_hashes(data, offsets, marks=False)
-                    found = [(row + d, rare.value.ids[i], s) for (d, i), s in sorted(_scores(rare.value, words, at).items()) if s >= threshold]
+                    found = [(row + d, shared.value.ids[i], s) for (d, i), s in sorted(_scores(shared.value, words, at).items()) if s >= threshold]
                     doc, item, value = zip(*found) if found else ((), (), ())
                     yield pa.RecordBatch.from_arrays(
                         [batch.column(0).take(pa.array(doc, pa.int64())), pa.array(item, pa.int64()), pa.array(value, pa.float64())],

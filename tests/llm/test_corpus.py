@@ -108,6 +108,29 @@ def test_edited_benchmark_items_are_found(spark):
     assert decontaminate.contaminated(docs, benchmark.limit(0)).count() == 0
 
 
+def test_every_copy_above_the_threshold_is_found(spark):
+    rng = random.Random(7)
+    items = [words(rng, n) for n in (40, 41, 12, 5, 4)]
+    texts = []
+    for item in items:
+        texts.append([w if k % 5 else "changed" for k, w in enumerate(item)])
+        for step in (2, 3):
+            texts.append([x for k, w in enumerate(item) for x in ([w, "added"] if k % step == step - 1 else [w])])
+        for share in (0.1, 0.2, 0.25):
+            for _ in range(8):
+                edits = [rng.choice(([], ["new"], [w, "new"])) if rng.random() < share else [w] for w in item]
+                texts.append(words(rng, 30) + [x for e in edits for x in e] + words(rng, 30))
+    # An exact copy elsewhere must not hide the edited ones.
+    texts += items
+    hashed = lambda t: next(word_hashes(d, o, marks=False)[0] for _, d, o in text_blocks(pa.array([" ".join(t)])))
+    pairs = [(d, i) for d in range(len(texts)) for i in range(len(items))]
+    scores = decontaminate.align([hashed(items[i]) for _, i in pairs], [hashed(texts[d]) for d, _ in pairs])
+    want = {p: s for p, s in zip(pairs, scores.tolist()) if s >= decontaminate.THRESHOLD}
+    docs = spark.createDataFrame([(d, " ".join(t), "x") for d, t in enumerate(texts)], DOCS)
+    benchmark = spark.createDataFrame([(i, " ".join(t)) for i, t in enumerate(items)], "item_id bigint, text string")
+    assert {(r.doc_id, r.item_id): r.score for r in decontaminate.contaminated(docs, benchmark).collect()} == want
+
+
 def test_archives_give_back_what_was_written(spark, scratch):
     long = "".join(chr(33 + i % 90) for i in range(5000)) + "é\r\n\r\nWARC/1.1\r\n"
     pages = [(1, "http://a/1", long), (2, "http://a/\r\nX: y", "short"), (3, None, "short"), (4, "u", None), (5, "u", long), (6, "u", "é" * 60), (7, "u", "é" * 60), (7, "u", "é" * 60)]
