@@ -10,6 +10,11 @@ band of set sizes, and their contents are the keys of an equality join.
 Candidate pairs are judged by their whole sketches: too distant ones are
 dropped, those that are certainly within the bound are linked, and the few in
 between are compared n-gram by n-gram.
+
+That joins large groups with few comparisons, as each class meets only some
+others. What is then still apart is settled by a join that misses no pair: two
+similar sets share one of their rarest n-grams, if a quarter of each is looked
+at, and every such pair from different components is judged.
 """
 
 from __future__ import annotations
@@ -39,6 +44,15 @@ BLOCK_GRAMS = 1.25
 MARK_BITS = 25
 #: Standard deviations of the number of bits hit twice that a sure link allows.
 SURE = 8.0
+#: Turns end when less than one in so many of their pairs is linked.
+FEW = 20
+#: Documents from which the common n-grams are learnt. They only decide which
+#: n-grams are looked up, so a poor sample costs time but no pair.
+SAMPLE = 20_000
+#: Common n-grams that are sent out at most.
+COMMON = 1 << 20
+#: Pairs that are looked at together.
+PAIRS = 1 << 21
 
 _LOW = np.uint64((1 << 54) - 1)
 _TURNS = np.random.default_rng(5).integers(1, 1 << 62, KEYS, np.uint64) * np.uint64(2) + np.uint64(1)
@@ -227,6 +241,130 @@ def _apart(pairs: DataFrame, labels: DataFrame) -> DataFrame:
     return pairs.filter(F.coalesce("of_a", "a") != F.coalesce("of_b", "b")).select("a", "b")
 
 
+def _common(docs: DataFrame, count: int) -> tuple[np.ndarray, np.ndarray]:
+    """The n-grams that recur most in a sample of documents, in order, and how often."""
+
+    def held(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for _, data, offsets in text_blocks(batch.column(0)):
+                yield pa.record_batch({"gram": gram_sets(data, offsets)[0].astype(np.int64)})
+
+    some = docs.select("text").sample(min(1.0, SAMPLE / max(1, count)), seed=1).mapInArrow(held, "gram long")
+    often = some.groupBy("gram").agg(F.count("*").alias("n")).filter("n > 2").orderBy(F.desc("n"), "gram").limit(COMMON).toArrow()
+    gram, n = often["gram"].to_numpy().astype(np.uint64), often["n"].to_numpy()
+    order = np.argsort(gram)
+    return gram[order], n[order]
+
+
+def rarest(grams: np.ndarray, at: np.ndarray, common: tuple[np.ndarray, np.ndarray], percent: int) -> tuple[np.ndarray, np.ndarray]:
+    """The rarest n-grams of each set, in one order for all sets, and where each set's begin.
+
+    They are so many that the others are too few for a similar set.
+    """
+    size = np.diff(at)
+    known, n = common
+    often = np.zeros(len(grams), np.int64)
+    if len(known):
+        near = np.minimum(np.searchsorted(known, grams), len(known) - 1)
+        often = np.where(known[near] == grams, n[near], 0)
+    doc = np.repeat(np.arange(len(size)), size)
+    # N-grams of a set are sorted already, which a stable order keeps.
+    order = np.argsort((doc << 32) + often, kind="stable")
+    first = np.where(size > 0, size + (-percent * size // 100) + 1, 0)
+    place = np.arange(len(grams)) - at[:-1][doc]
+    return grams[order[place < first[doc]]], np.concatenate([[0], np.cumsum(first)])
+
+
+_ENTRY = np.dtype([("key", "<u4"), ("class", "<i8"), ("component", "<i8"), ("size", "<u4"), ("place", "<u4")])
+
+
+def meetings(entries: np.ndarray, percent: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Pairs of classes from different components that share a key and may be similar enough."""
+    entries = entries[np.lexsort((entries["component"], entries["key"]))]
+    key, component = entries["key"], entries["component"]
+    run = np.flatnonzero(np.concatenate([[True], (key[1:] != key[:-1]) | (component[1:] != component[:-1])]))
+    length = np.diff(np.append(run, len(key)))
+    # Every pair has a side outside the component that holds most of the key.
+    order = np.lexsort((length, key[run]))
+    last = np.append(key[run][order][1:] != key[run][order][:-1], True)
+    most = np.zeros(len(run), bool)
+    most[order[last]] = True
+    other = ~np.repeat(most, length)
+    mixed = np.isin(key, key[other])
+    entries, other = entries[mixed], other[mixed]
+    both = (entries["key"].astype(np.uint64) << np.uint64(32)) + entries["size"]
+    order = np.argsort(both, kind="stable")
+    entries, other, both = entries[order], np.flatnonzero(other[order]), both[order]
+    size, place = entries["size"].astype(np.int64), entries["place"].astype(np.int64)
+    base = both[other] - entries["size"][other]
+    low = np.searchsorted(both, base + (-(-percent * size[other] // 100)).astype(np.uint64))
+    high = np.searchsorted(both, base + np.minimum(100 * size[other] // percent, (1 << 32) - 1).astype(np.uint64), "right")
+    total = np.concatenate([[0], np.cumsum(high - low)])
+    at = 0
+    while at < len(other):
+        end = max(at + 1, int(np.searchsorted(total, total[at] + PAIRS, "right")) - 1)
+        count = (high - low)[at:end]
+        a = np.repeat(other[at:end], count)
+        b = np.arange(count.sum()) + np.repeat(low[at:end] - (total[at:end] - total[at]), count)
+        # All n-grams in common stand from the first shared one on.
+        least = -(-percent * (size[a] + size[b]) // (100 + percent))
+        fit = (np.minimum(size[a] - place[a], size[b] - place[b]) >= least) & (entries["component"][a] != entries["component"][b])
+        one, two = entries["class"][a[fit]], entries["class"][b[fit]]
+        pairs = np.unique(np.stack([np.minimum(one, two), np.maximum(one, two)], 1), axis=0)
+        yield pairs[:, 0], pairs[:, 1]
+        at = end
+
+
+def _left_apart(docs: DataFrame, named: DataFrame, percent: int) -> DataFrame:
+    """All pairs (a, b) of classes from different components that may be similar enough.
+
+    ``named`` has class, first_id, size and component.
+    """
+    count, total = named.agg(F.count("*"), F.sum("size")).first()
+    parts = int(((total or 0) / 4000) ** 0.5) + 1
+    common = docs.sparkSession.sparkContext.broadcast(_common(docs, count))
+
+    def looked_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for row, data, offsets in text_blocks(batch["text"]):
+                grams, at = gram_sets(data, offsets)
+                rare, start = rarest(grams, at, common.value, percent)
+                held = pa.Array.from_buffers(pa.large_binary(), len(at) - 1, [None, pa.py_buffer((start * 8).astype(np.int64)), pa.py_buffer(rare)])
+                names = pa.array(_class(grams, at))
+                yield pa.RecordBatch.from_arrays([batch["doc_id"].slice(row, len(at) - 1), names, held.cast(pa.binary())], ["doc_id", "of", "rare"])
+
+    def dealt(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            sets = [np.frombuffer(x, np.uint64) for x in batch["rare"].to_pylist()]
+            length = np.array([len(x) for x in sets], np.int64)
+            mixed = mix(np.concatenate([*sets, np.zeros(0, np.uint64)]))
+            entries = np.zeros(len(mixed), _ENTRY)
+            entries["key"] = mixed & np.uint64(0xFFFFFFFF)
+            for name in ("class", "component", "size"):
+                entries[name] = np.repeat(batch[name].to_numpy(), length)
+            entries["place"] = np.arange(len(mixed)) - np.repeat(np.cumsum(length) - length, length)
+            part = (((mixed >> np.uint64(32)) * np.uint64(parts)) >> np.uint64(32)).astype(np.int64)
+            order = np.argsort(part, kind="stable")
+            edges = np.searchsorted(part[order], np.arange(parts + 1))
+            entries = entries[order]
+            used = np.flatnonzero(np.diff(edges))
+            # Bytes of equal weight side by side, since most are zero.
+            packed = [entries[edges[p] : edges[p + 1]].view(np.uint8).reshape(-1, _ENTRY.itemsize).T.tobytes() for p in used]
+            yield pa.record_batch({"part": pa.array(used, pa.int64()), "entries": pa.array(packed, pa.binary())})
+
+    def met(group: pa.Table) -> pa.Table:
+        parted = [np.frombuffer(x, np.uint8).reshape(_ENTRY.itemsize, -1).T for x in group["entries"].to_pylist()]
+        found = list(meetings(np.ascontiguousarray(np.concatenate(parted)).view(_ENTRY)[:, 0], percent))
+        a, b = (np.concatenate([*(f[k] for f in found), np.zeros(0, np.int64)]) for k in (0, 1))
+        return pa.table({"a": a, "b": b})
+
+    schema = docs.select("doc_id").schema.add("of", "long").add("rare", "binary")
+    rare = docs.select("doc_id", "text").mapInArrow(looked_up, schema)
+    one = rare.join(named, (F.col("of") == F.col("class")) & F.col("doc_id").eqNullSafe(F.col("first_id")))
+    entries = one.select("class", "component", "size", "rare").mapInArrow(dealt, "part long, entries binary")
+    return entries.groupBy("part").applyInArrow(met, "a long, b long").distinct()
+
+
 def near_duplicates(docs: DataFrame, percent: int = 75) -> DataFrame:
     """doc_id, n_shingles and component_id of every row of ``docs``.
 
@@ -241,8 +379,9 @@ def near_duplicates(docs: DataFrame, percent: int = 75) -> DataFrame:
     First each class meets the likeliest of its keys' first classes. Then
     classes that share a key and are still apart are compared with the key's
     best linked class and two random ones. Pairs that their sketches leave open
-    wait until a turn links nothing; those still apart are then compared by
-    their texts. The search ends when this links nothing either.
+    wait until a turn links hardly anything; those still apart are then compared
+    by their texts. When this links hardly anything either, all pairs of classes
+    that are still apart and share a rare n-gram are judged, so none is missed.
     """
     if not 75 <= percent <= 100:
         raise ValueError("percent must lie between 75 and 100")
@@ -308,19 +447,34 @@ def near_duplicates(docs: DataFrame, percent: int = 75) -> DataFrame:
         seen = scratch.keep(_judged(apart, classes, percent), "judged-pairs")
         new = seen.filter("sure = 1").select("a", "b")
         unsure = unsure.union(seen.filter("sure IS NULL").select("a", "b"))
-        if new.isEmpty():
+        # Turns that hardly link anything cost more than they save the last join.
+        if FEW * new.count() <= apart.count():
             open_pairs = scratch.keep(_apart(unsure, labels), "open-pairs")
             if open_pairs.isEmpty():
                 break
-            new, unsure = _compared(open_pairs, classes, docs, percent, scratch), open_pairs.limit(0)
-            if new.isEmpty():
+            new, unsure = new.union(_compared(open_pairs, classes, docs, percent, scratch)), open_pairs.limit(0)
+            if FEW * new.count() <= open_pairs.count():
                 break
         links = links.union(new)
         scratch.drop(labels)
         labels = components(links, scratch)
 
-    named = classes.select("class", "first_id").join(labels, F.col("class") == F.col("node"), "left")
-    named = scratch.keep(named.select("class", "first_id", F.coalesce("component", "class").alias("component")), "named-classes")
+    def with_components() -> DataFrame:
+        named = classes.select("class", "first_id", "size").join(labels, F.col("class") == F.col("node"), "left")
+        return scratch.keep(named.select("class", "first_id", "size", F.coalesce("component", "class").alias("component")), "named-classes")
+
+    named = with_components()
+    apart = scratch.keep(_left_apart(docs, named, percent), "pairs")
+    seen = scratch.keep(_judged(apart, classes, percent), "judged-pairs")
+    for sure in (True, False):
+        new = seen.filter("sure = 1").select("a", "b")
+        if not sure:
+            new = _compared(scratch.keep(_apart(seen.filter("sure IS NULL"), labels), "open-pairs"), classes, docs, percent, scratch)
+        if not new.isEmpty():
+            links = links.union(new)
+            scratch.drop(labels, named)
+            labels = components(links, scratch)
+            named = with_components()
     smallest = named.groupBy("component").agg(F.min("first_id").alias("component_id"))
     of = scratch.keep(named.join(smallest, "component").select(F.col("class").alias("of"), "component_id"), "class-components")
     scratch.drop(classes, labels, held, named)

@@ -63,6 +63,29 @@ def test_near_duplicates_equal_brute_force(spark):
     assert Counter(group[r.doc_id] if r.doc_id is not None else group[6] for r in kept) == Counter(set(group.values()))
 
 
+def test_large_groups_of_edited_copies_equal_brute_force(spark):
+    rng = random.Random(8)
+    base, texts = words(rng, 127), []
+    for _ in range(900):
+        edited = list(base)
+        for k in rng.sample(range(len(base)), 3):
+            edited[k] = f"n{rng.randrange(10**6)}"
+        texts.append(" ".join(edited))
+    sets = [shingles(t) for t in texts]
+    number = {g: k for k, g in enumerate(set().union(*sets))}
+    held = np.zeros((len(sets), len(number)), np.float32)
+    for i, s in enumerate(sets):
+        held[i, [number[g] for g in s]] = 1
+    both, size = held @ held.T, held.sum(1)
+    alike = 100 * both >= 75 * (size[:, None] + size - both)
+    group = np.arange(len(sets))
+    while (lower := np.where(alike, group, len(sets)).min(1)).tolist() != group.tolist():
+        group = lower
+    got = ngram_join.near_duplicates(spark.createDataFrame([(i, t, "x") for i, t in enumerate(texts)], DOCS)).collect()
+    assert len(set(group.tolist())) > 1
+    assert {r.doc_id: r.component_id for r in got} == dict(enumerate(group.tolist()))
+
+
 def test_shares_of_sources_stop_at_their_limit(spark):
     sizes = {"a": 10, "b": 1000, "c": 400, None: 90}
     docs = spark.createDataFrame([(i, " ".join(["w"] * 10), s) for i, s in enumerate(s for s, n in sizes.items() for _ in range(n // 10))], DOCS)
