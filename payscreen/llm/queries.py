@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from payscreen.llm import decontaminate, main_text, mixing, neighbours, ngram_join, pii, quality, secrets, sharding, warc
+from payscreen.llm import decontaminate, main_text, mixing, neighbours, ngram_join, pii, quality, secrets, sharding, token_links, warc
 from payscreen.session import new_run_dir
 
 SHARDS = [f"shard-{i:03d}" for i in range(64)]
@@ -73,3 +73,8 @@ def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
 def near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     """Groups of documents that share three quarters of their five-word runs."""
     return ngram_join.near_duplicates(table(spark, folder, "documents"))
+
+
+def token_alignment(spark: SparkSession, folder: str) -> DataFrame:
+    """How the tokens of two tokenizers cover every document."""
+    return token_links.link_tokens(table(spark, folder, "documents"), keep=["doc_id"])
