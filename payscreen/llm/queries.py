@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from payscreen.llm import decontaminate, main_text, mixing, neighbours, ngram_join, pii, quality, secrets, sharding, token_links, warc
+from payscreen.llm import decontaminate, katz, main_text, mixing, neighbours, ngram_join, pii, quality, secrets, sharding, token_links, warc
 from payscreen.session import new_run_dir
 
 SHARDS = [f"shard-{i:03d}" for i in range(64)]
@@ -78,3 +78,10 @@ def near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
 def token_alignment(spark: SparkSession, folder: str) -> DataFrame:
     """How the tokens of two tokenizers cover every document."""
     return token_links.link_tokens(table(spark, folder, "documents"), keep=["doc_id"])
+
+
+def language_score(spark: SparkSession, folder: str) -> DataFrame:
+    """How probable a word-pair model, learned from four fifths of the documents, finds each of them."""
+    held_out = (F.crc32(F.col("doc_id").cast("string")) % 5 == 1).alias("held_out")
+    docs = table(spark, folder, "documents").select("doc_id", "text")
+    return katz.score_texts(docs, ~held_out).select("doc_id", (~F.col("trained")).alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")
