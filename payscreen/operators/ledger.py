@@ -9,6 +9,8 @@ otherwise be one hot key.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -21,14 +23,16 @@ def _row_key(key: str, order: str) -> list:
     return [F.col(key), F.when(F.col(key).isNull(), F.col(order))]
 
 
-def latest_per_key(df: DataFrame, key: str = "id", order: str = "seq") -> DataFrame:
+def latest_per_key(df: DataFrame, key: str = "id", order: str = "seq", within: Sequence[str] = ()) -> DataFrame:
     """One row per non-NULL ``key``: the one with the highest ``order``.
 
     Rows with a NULL key are kept, one per ``order`` value, which also drops
     repeated landings of one record. Spark limits each window group to its
     first row before the shuffle, so many versions of one id cost little.
+    ``within`` names columns that follow from the key; rows already dealt out
+    by them are not shuffled again.
     """
-    w = Window.partitionBy(*_row_key(key, order)).orderBy(F.col(order).desc())
+    w = Window.partitionBy(*within, *_row_key(key, order)).orderBy(F.col(order).desc())
     return df.withColumn("_rank", F.row_number().over(w)).filter("_rank = 1").drop("_rank")
 
 

@@ -15,6 +15,7 @@ from pyspark.sql.types import StringType
 
 from payscreen.functions import rules
 from payscreen.operators import decode, ledger
+from payscreen.operators.splitting import split_payments
 from payscreen.plans.batch import records, transactions
 from payscreen.schemas import ALERT_LIMIT, LEDGER_FIELDS
 from payscreen.session import new_run_dir
@@ -144,3 +145,9 @@ def transaction_history(spark: SparkSession, folder: str, work: str | None = Non
     path = f"{work or new_run_dir(spark, 'history')}/history"
     history.write.mode("errorifexists").parquet(path)
     return spark.read.schema(history.schema).parquet(path)
+
+
+def split_payment_alerts(spark: SparkSession, folder: str) -> DataFrame:
+    """Payments that reach more than 10,000 only together with others of the
+    same customer to the same destination within a day."""
+    return split_payments(ledger.ledger_latest(transactions(spark, folder, copies=True)))

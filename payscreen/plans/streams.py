@@ -18,6 +18,7 @@ from payscreen.operators import decode, encode, feed, sessions
 from payscreen.operators import windows as W
 from payscreen.operators.classify import classify
 from payscreen.schemas import (
+    ALERT_LIMIT,
     DECISION_FIELDS,
     DECISION_KEYS_ES,
     DECISION_TOPIC_EN,
@@ -121,11 +122,26 @@ def write_window_stats_csv(spark: SparkSession, folder: str, work: str | None =
     return read_stats_csv(spark, f"{root}/stats_csv")
 
 
-def stream_customer_sessions(spark: SparkSession, folder: str, work: str | None = None) -> DataFrame:
-    """Closed customer sessions (30-minute silence, 10-second watermark)."""
+def stream_customer_sessions(
+    spark: SparkSession, folder: str, work: str | None = None, table: str | None = "tx_messages"
+) -> DataFrame:
+    """Closed customer sessions (30-minute silence, 10-second watermark).
+
+    A first output drops copies of records, and a second one reads it and
+    builds the sessions. Every task merges its rows into sessions before they
+    meet by customer.
+    """
     root = _work(spark, work, "sessions")
-    out = sessions.stream_sessions(classified_stream(spark, folder))
-    q = sinks.start_file_sink(out, f"{root}/sessions", f"{root}/_checkpoints/sessions", "sessions")
+    members = sessions.stream_members(classified_stream(spark, folder, table=table))
+    sinks.await_all([sinks.start_file_sink(members, f"{root}/members", f"{root}/_checkpoints/members", "members")])
+    out = sessions.stream_sessions(spark.readStream.schema(members.schema).parquet(f"{root}/members"))
+    local = "spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition"
+    before = spark.conf.get(local)
+    spark.conf.set(local, "true")
+    try:
+        q = sinks.start_file_sink(out, f"{root}/sessions", f"{root}/_checkpoints/sessions", "sessions")
+    finally:
+        spark.conf.set(local, before)
     sinks.await_all([q])
     return spark.read.parquet(f"{root}/sessions")
 
@@ -204,43 +220,57 @@ def publish_window_stats(spark: SparkSession, folder: str, work: str | None = No
 # --- alert service and feed ---------------------------------------------------------
 
 
-def alert_service(spark: SparkSession, folder: str, work: str | None = None) -> DataFrame:
-    """Consume statistics messages of ``estadisticas_ventana`` and log, and
-    print, one alert per message with more than five rejections."""
-    root = _work(spark, work, "alert-service")
-    records = read_landed_stream(spark, folder, "stat_messages").filter(
-        F.col("topic") == F.lit(STATS_TOPIC_ES)
-    )
+ALERT_LOG = "window_start timestamp, window_end timestamp, rejected_count bigint, detected_at timestamp"
+
+
+def start_alerts(records: DataFrame, work: str, name: str = "alert_service", available_now: bool = True):
+    """Log under ``work``, and print, an alert for every statistics record with
+    more than five rejections. ``records`` is a stream of one statistics topic,
+    landed or live."""
     stats = decode.decode_window_stats(records)
-    alerts = stats.filter(F.col("rejected_count") > 5).select(
+    alerts = stats.filter(F.col("rejected_count") > ALERT_LIMIT).select(
         "seq", "window_start", "window_end", "rejected_count", F.current_timestamp().alias("detected_at")
     )
-    log = sinks.batch_folders(f"{root}/alert_log")
+    log = sinks.batch_folders(f"{work}/alert_log")
 
     def log_and_print(batch: DataFrame, batch_id: int) -> None:
         log(batch, batch_id)
-        logged = batch.sparkSession.read.parquet(f"{root}/alert_log/{sinks.BATCH}{batch_id}")
+        logged = batch.sparkSession.read.parquet(f"{work}/alert_log/{sinks.BATCH}{batch_id}")
         for row in logged.toLocalIterator():
-            print(
-                f"ALERT window {row.window_start} - {row.window_end}: "
-                f"{row.rejected_count} rejected (record {row.seq})"
-            )
+            print(f"ALERT window {row.window_start} - {row.window_end}: {row.rejected_count} rejected")
 
-    q = sinks.start_batches(alerts, log_and_print, f"{root}/_checkpoints/alert_log", "alert_service")
-    sinks.await_all([q])
-    schema = "seq bigint, window_start timestamp, window_end timestamp, rejected_count bigint, detected_at timestamp"
-    return sinks.read_batch_folders(spark, f"{root}/alert_log", schema).dropDuplicates(["seq"])
+    return sinks.start_batches(alerts, log_and_print, f"{work}/_checkpoints/alert_log", name, available_now=available_now)
+
+
+def alert_service(spark: SparkSession, folder: str, work: str | None = None) -> DataFrame:
+    """Consume statistics messages of ``estadisticas_ventana`` and log, and
+    print, one alert per message with more than five rejections."""
+    root = _work(spark, work, "alert-service")
+    records = read_landed_stream(spark, folder, "stat_messages").filter(F.col("topic") == F.lit(STATS_TOPIC_ES))
+    sinks.await_all([start_alerts(records, root)])
+    log = sinks.read_batch_folders(spark, f"{root}/alert_log", f"seq bigint, {ALERT_LOG}")
+    return log.dropDuplicates(["seq"])
+
+
+def start_feed(records: DataFrame, work: str, name: str = "feed", available_now: bool = True):
+    """Keep snapshots of the newest 100 decisions under ``work``. ``records`` is
+    a stream of decision topics, landed or live."""
+    decoded = decode.decode_decisions(records)
+    shown = feed.format_feed(decoded.filter(F.col("is_object") & F.col("id").isNotNull()))
+    handle = sinks.feed_snapshots(f"{work}/feed")
+    return sinks.start_batches(shown, handle, f"{work}/_checkpoints/feed", name, available_now=available_now)
 
 
 def live_decision_feed(spark: SparkSession, folder: str, work: str | None = None) -> DataFrame:
     """Keep the newest 100 decisions of the decision stream as snapshots."""
     root = _work(spark, work, "feed")
-    decoded = decode.decode_decisions(read_landed_stream(spark, folder, "decision_messages"))
-    shown = feed.format_feed(decoded.filter(F.col("is_object") & F.col("id").isNotNull()))
-    q = sinks.start_batches(shown, sinks.feed_snapshots(f"{root}/feed"), f"{root}/_checkpoints/feed", "feed")
-    sinks.await_all([q])
+    records = read_landed_stream(spark, folder, "decision_messages")
+    sinks.await_all([start_feed(records, root)])
     latest = sinks.read_latest_snapshot(spark, f"{root}/feed")
-    return latest if latest is not None else shown.sparkSession.createDataFrame([], shown.schema)
+    if latest is None:
+        empty = feed.format_feed(decode.decode_decisions(records))
+        return spark.createDataFrame([], empty.schema)
+    return latest
 
 
 def dedup_decisions_by_id(spark: SparkSession, folder: str, work: str | None = None) -> DataFrame:

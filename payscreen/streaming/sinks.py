@@ -54,13 +54,16 @@ def start_kafka_sink(
     name: str,
     available_now: bool = False,
 ) -> StreamingQuery:
-    """Publish messages (columns ``topic``, ``key``, ``value``) to Kafka.
+    """Publish messages (columns ``topic``, ``key``, ``value``, and ``headers`` if any) to Kafka.
 
     Needs the Spark Kafka connector. Kafka delivery is at least once, so
     consumers de-duplicate by the record's ``seq`` or key.
     """
     out = messages.select(
-        "topic", F.col("key").cast("binary").alias("key"), F.col("value").cast("binary").alias("value")
+        "topic",
+        F.col("key").cast("binary").alias("key"),
+        F.col("value").cast("binary").alias("value"),
+        *[c for c in messages.columns if c == "headers"],
     )
     writer = (
         out.writeStream.format("kafka")

@@ -49,7 +49,8 @@ def read_kafka_stream(
 
     Needs the Spark Kafka connector on the classpath. ``starting_offsets`` is
     ``latest`` (the default, as a live consumer starts), ``earliest`` or a JSON
-    map of offsets per topic partition.
+    map of offsets per topic partition. With ``includeHeaders`` set to "true",
+    the records keep their headers.
     """
     use_utc(spark)
     reader = (
@@ -68,6 +69,7 @@ def read_kafka_stream(
         F.col("timestamp").alias("msg_time"),
         F.col("key").alias("msg_key"),
         "value",
+        *["headers"] * (options.get("includeHeaders") == "true"),
     )
 
 

@@ -92,3 +92,15 @@ def test_every_finite_amount_is_scored(spark):
     assert len(got) == len(rows)
     assert got[900].is_outlier and not got[901].is_outlier and not got[902].is_outlier
     assert got[903].score is None and all(r.score is not None for s, r in got.items() if s != 903)
+
+
+def test_late_rows_of_open_sessions_count_once(spark, scratch):
+    def rows(*found):
+        return [(s, "transactions", f'{{"id":"i{s}","customer":"c","amount":1,"timestamp":"2024-01-01T{t}"}}') for s, t in found]
+
+    # The second file has a row 22 minutes behind the watermark, twice, and a copy of an earlier row.
+    for landed in (rows((1, "10:00:00"), (2, "10:25:00")), rows((3, "10:03:00"), (3, "10:03:00"), (2, "10:25:00")), rows((4, "12:00:00"))):
+        envelope(spark, landed).coalesce(1).write.mode("append").parquet(f"{scratch}/in")
+        got = streams.stream_customer_sessions(spark, f"{scratch}/in", f"{scratch}/work", table=None)
+    (session,) = got.collect()
+    assert (session.transactions, session.session_end) == (3, dt.datetime(2024, 1, 1, 10, 55))
