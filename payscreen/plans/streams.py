@@ -9,6 +9,8 @@ job again with the same ``work`` resumes from its checkpoints.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -60,12 +62,14 @@ def classified_stream(
     folder: str,
     topics: list[str] | None = None,
     table: str | None = "tx_messages",
+    extra: Sequence[str] = (),
 ) -> DataFrame:
-    """Landed transaction records as a classified stream (copies not removed)."""
+    """Landed transaction records as a classified stream (copies not removed),
+    with ``extra`` columns of the record."""
     records = read_landed_stream(spark, folder, table)
     if topics:
         records = records.filter(F.col("topic").isin(*topics))
-    decoded = decode.decode_transactions(records).select(*TX_COLUMNS)
+    decoded = decode.decode_transactions(records).select(*TX_COLUMNS, *extra)
     return classify(decoded)
 
 
