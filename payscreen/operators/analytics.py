@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from payscreen.functions import rules
 from payscreen.schemas import ALERT_LIMIT, AMOUNT_THRESHOLD, REJECTED
+from payscreen.session import reuse
 
 
 def _rejected():
@@ -159,3 +160,40 @@ def decisions_by_entity_hour(decisions: DataFrame) -> DataFrame:
         .groupBy(_hour().alias("hour"), "source_entity", "status")
         .agg(F.count(F.lit(1)).alias("decisions"), F.sum("amount").alias("total_amount"))
     )
+
+
+def delays(rows: DataFrame, percent: int = 95) -> DataFrame:
+    """Per hour: transactions, those undecided, and the mean, ``percent``-th percentile and largest delay.
+
+    ``rows`` has hour and delay in microseconds, null when undecided; results
+    are in seconds. The percentile is the smallest delay that at least
+    ``percent`` in a hundred do not exceed. It is found by counting: first the
+    delays of each whole second, then, within the second that holds it, those
+    of each microsecond. So no task holds an hour's delays, however many.
+    """
+    second = F.floor(F.col("delay") / 1_000_000).alias("second")
+    rows = reuse(rows.select("hour", "delay", second))
+    seconds = rows.groupBy("hour", "second").agg(
+        F.count("*").alias("n"), F.sum(F.col("delay") / 1e6).alias("total"), F.max("delay").alias("longest")
+    )
+    decided = F.sum(F.when(F.col("second").isNotNull(), F.col("n")))
+    hours = seconds.groupBy("hour").agg(
+        F.sum("n").alias("transactions"),
+        F.coalesce(F.sum(F.when(F.col("second").isNull(), F.col("n"))), F.lit(0)).alias("undecided"),
+        (F.sum("total") / decided).alias("avg_delay"),
+        (F.max("longest") / 1e6).alias("max_delay"),
+    )
+
+    def holding(counts: DataFrame, by: str) -> DataFrame:
+        """The rows of ``counts`` (one an hour) in which the percentile falls, ``before`` smaller ones."""
+        upto = F.col("before") + F.sum("n").over(Window.partitionBy("hour").orderBy(by))
+        ranked = counts.withColumn("upto", upto).withColumn("before", F.col("upto") - F.col("n"))
+        reached = lambda c: F.col(c) * 100 >= F.col("of") * percent
+        return ranked.filter(reached("upto") & ~reached("before"))
+
+    of = F.sum("n").over(Window.partitionBy("hour")).alias("of")
+    whole = seconds.filter("second IS NOT NULL").select("hour", "second", "n", F.lit(0).alias("before"), of)
+    within = rows.join(holding(whole, "second").select("hour", "second", "before", "of"), ["hour", "second"])
+    exact = holding(within.groupBy("hour", "delay", "before", "of").agg(F.count("*").alias("n")), "delay")
+    out = hours.join(exact.select("hour", (F.col("delay") / 1e6).alias("p95_delay")), "hour", "left")
+    return out.select("hour", "transactions", "undecided", "avg_delay", "p95_delay", "max_delay")

@@ -89,6 +89,11 @@ def quality_summary(validated: DataFrame) -> DataFrame:
     )
 
 
+def payload_mark() -> Column:
+    """A payload's SHA-256 in its place: equal for equal payloads, and short to shuffle."""
+    return F.unhex(F.sha2("value", 256)).alias("value")
+
+
 def retried_sends(records: DataFrame) -> DataFrame:
     """Records whose payload bytes repeat an earlier record on the same topic.
 

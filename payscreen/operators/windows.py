@@ -27,8 +27,9 @@ STAT_COLUMNS = [
 ]
 
 
-def measures() -> list[Column]:
-    """The six window measures. Sums and means follow IEEE rules (any NaN
+def measures(rejected: Column | None = None) -> list[Column]:
+    """The six window measures; ``rejected`` tells rejections, by default from
+    ``status``. Sums and means follow IEEE rules (any NaN
     gives NaN), NaN ranks above every number, and amounts that are NULL are
     skipped but their rows are counted."""
     return [
@@ -37,7 +38,7 @@ def measures() -> list[Column]:
         F.avg("amount").alias("avg_amount"),
         F.min("amount").alias("min_amount"),
         F.max("amount").alias("max_amount"),
-        F.count_if(rules.is_rejected(F.col("status"))).alias("rejected_count"),
+        F.count_if(rules.is_rejected(F.col("status")) if rejected is None else rejected).alias("rejected_count"),
     ]
 
 
@@ -54,11 +55,13 @@ def window_stats(df: DataFrame, duration: str = WINDOW, slide: str | None = None
 
     ``df`` holds classified transactions, one row per record. Rows without an
     event time belong to no window. Empty windows give no row. With ``slide``
-    the windows overlap and each row counts in every window holding it.
+    the windows overlap and each row counts in every window holding it. A
+    column ``rejected`` may stand for the status.
     """
     timed = df.filter(F.col("event_time").isNotNull())
     win = F.window("event_time", duration, slide) if slide else F.window("event_time", duration)
-    return _flatten(timed.groupBy(win.alias("window")).agg(*measures()))
+    rejected = F.col("rejected") if "rejected" in df.columns else None
+    return _flatten(timed.groupBy(win.alias("window")).agg(*measures(rejected)))
 
 
 def stream_window_stats(

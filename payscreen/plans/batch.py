@@ -139,9 +139,18 @@ def encode_transaction_messages(spark: SparkSession, folder: str) -> DataFrame:
 # --- window statistics and alerts -------------------------------------------
 
 
+def timed_amounts(spark: SparkSession, folder: str) -> DataFrame:
+    """What window statistics need of each record with an event time.
+
+    Without text columns, copies are dropped in a hash table instead of a sort.
+    """
+    rows = transactions(spark, folder, where=F.col("event_time").isNotNull(), copies=True)
+    return one_per_seq(rows.select("seq", "event_time", "amount", rules.is_rejected(F.col("status")).alias("rejected")))
+
+
 def window_stats(spark: SparkSession, folder: str, duration: str = "1 minute") -> DataFrame:
     """Statistics per one-minute event-time window."""
-    return W.window_stats(transactions(spark, folder), duration)
+    return W.window_stats(timed_amounts(spark, folder), duration)
 
 
 def window_stats_hourly(spark: SparkSession, folder: str) -> DataFrame:
@@ -151,7 +160,7 @@ def window_stats_hourly(spark: SparkSession, folder: str) -> DataFrame:
 
 def sliding_window_stats(spark: SparkSession, folder: str) -> DataFrame:
     """Statistics of five-minute windows starting every minute."""
-    return W.window_stats(transactions(spark, folder), "5 minutes", "1 minute")
+    return W.window_stats(timed_amounts(spark, folder), "5 minutes", "1 minute")
 
 
 def alerts_from_window_stats(
@@ -227,12 +236,9 @@ def amount_anomaly_scoring(spark: SparkSession, folder: str) -> DataFrame:
 # --- data quality -------------------------------------------------------------
 
 
-def _validated(spark: SparkSession, folder: str, extra: tuple[str, ...] = ()) -> DataFrame:
-    return quality.validate(transactions(spark, folder, ("is_corrupt", "is_object", *extra)))
-
-
 def validate_transactions(spark: SparkSession, folder: str) -> DataFrame:
-    return _validated(spark, folder).select("seq", *quality.FLAGS, "valid")
+    rows = quality.validate(transactions(spark, folder, ("is_corrupt", "is_object")))
+    return rows.select("seq", *quality.FLAGS, "valid")
 
 
 def quarantine_bad_messages(spark: SparkSession, folder: str, work: str | None = None) -> DataFrame:
@@ -244,8 +250,10 @@ def quarantine_bad_messages(spark: SparkSession, folder: str, work: str | None =
     records, and every record is in exactly one.
     """
     root = work or new_run_dir(spark, "quarantine")
-    rows = quality.with_reason(_validated(spark, folder, ("value",)))
-    rows = rows.withColumn("value", F.when(F.col("reason").isNotNull(), F.col("value")))
+    every = transactions(spark, folder, ("is_corrupt", "is_object", "value"), copies=True)
+    rows = quality.with_reason(quality.validate(every))
+    # Payloads of good records go before copies are dropped, so they are not shuffled.
+    rows = one_per_seq(rows.withColumn("value", F.when(F.col("reason").isNotNull(), F.col("value"))))
     rows = rows.withColumn("quarantined", F.col("reason").isNotNull())
     rows.write.partitionBy("quarantined").parquet(f"{root}/records")
     bad = spark.read.schema(rows.schema).parquet(f"{root}/records").filter("quarantined")
@@ -260,7 +268,7 @@ def data_quality_summary(spark: SparkSession, folder: str) -> DataFrame:
 
 def repeated_transaction_ids(spark: SparkSession, folder: str) -> DataFrame:
     decoded = decode.decode_transactions(records(spark, folder, "tx_messages"))
-    return quality.repeated_ids(one_per_seq(decoded.select("seq", "id", "value")))
+    return quality.repeated_ids(one_per_seq(decoded.select("seq", "id", quality.payload_mark())))
 
 
 def amended_transactions(spark: SparkSession, folder: str) -> DataFrame:
@@ -268,7 +276,8 @@ def amended_transactions(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def retried_sends(spark: SparkSession, folder: str) -> DataFrame:
-    return quality.retried_sends(ingest_tx_records(spark, folder))
+    sent = records(spark, folder, "tx_messages").filter(F.length("value") > 0)
+    return quality.retried_sends(one_per_seq(sent.select("seq", "topic", quality.payload_mark())))
 
 
 # --- ledger -------------------------------------------------------------------
@@ -369,18 +378,8 @@ def decision_latency(spark: SparkSession, folder: str) -> DataFrame:
     sent = decode.decode_transactions(records(spark, folder, "tx_messages")).filter(F.col("id").isNotNull())
     answers = decode.decode_decisions(records(spark, folder, "tx_decision_messages")).filter(F.col("id").isNotNull())
     pairs = sent.groupBy("id").agg(first("arrived")).join(answers.groupBy("id").agg(first("decided")), "id", "left")
-    delay = (F.unix_micros("decided") - F.unix_micros("arrived")) / 1e6
-    return (
-        pairs.select(F.date_trunc("hour", "arrived").alias("hour"), delay.alias("delay"))
-        .groupBy("hour")
-        .agg(
-            F.count(F.lit(1)).alias("transactions"),
-            F.count_if(F.col("delay").isNull()).alias("undecided"),
-            F.avg("delay").alias("avg_delay"),
-            F.expr("percentile_disc(0.95) WITHIN GROUP (ORDER BY delay)").alias("p95_delay"),
-            F.max("delay").alias("max_delay"),
-        )
-    )
+    waited = F.unix_micros("decided") - F.unix_micros("arrived")
+    return analytics.delays(pairs.select(F.date_trunc("hour", "arrived").alias("hour"), waited.alias("delay")))
 
 
 # --- published statistics -----------------------------------------------------
