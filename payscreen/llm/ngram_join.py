@@ -12,9 +12,10 @@ dropped, those that are certainly within the bound are linked, and the few in
 between are compared n-gram by n-gram.
 
 That joins large groups with few comparisons, as each class meets only some
-others. What is then still apart is settled by a join that misses no pair: two
-similar sets share one of their rarest n-grams, if a quarter of each is looked
-at, and every such pair from different components is judged.
+others. What is then still apart is settled by a join over rare n-grams: two
+similar sets share one of their rarest, if a quarter of each is looked at. Every
+such pair from different components is judged, but for those whose marks differ
+far more than similar sets' marks do, which costs less than one link in 10**9.
 """
 
 from __future__ import annotations
@@ -33,15 +34,19 @@ from payscreen.llm.tokens import mix, ngram_hashes, text_blocks, word_hashes
 #: Words in an n-gram.
 WORDS = 5
 #: Keys of a class in each size band. Two sets that are just similar enough
-#: share a key with a chance of 0.45 or better, so a pair is missed less than
-#: once in 10**6 times; at a similarity of 0.8, once in 10**8.
-KEYS = 24
+#: share a key with a chance of 0.45 or better, so one pair in 400 shares none.
+#: The last join finds those.
+KEYS = 10
 #: N-grams in a sketch block on average, at the lower end of a band; twice as
 #: many at its upper end. Fewer leave blocks empty, more let them differ.
 BLOCK_GRAMS = 1.25
-#: Bits of 64 in which the marks of similar sets may differ; 8 are expected at
-#: the least similarity, 32 for unrelated sets.
-MARK_BITS = 25
+#: Bits of 64 in which the marks of classes that meet over a key may differ; 8
+#: are expected at the least similarity, 32 for unrelated sets.
+MARK_BITS = 20
+#: The same for the last join, of 128 bits: 16 are expected at the least
+#: similarity, and more than 44 come up less than once in 10**9 pairs. Of
+#: unrelated pairs, one in 3,000 stays below.
+LAST_MARK_BITS = 44
 #: Standard deviations of the number of bits hit twice that a sure link allows.
 SURE = 8.0
 #: Turns end when less than one in so many of their pairs is linked.
@@ -51,6 +56,8 @@ FEW = 20
 SAMPLE = 20_000
 #: Common n-grams that are sent out at most.
 COMMON = 1 << 20
+#: N-grams of the corpus for each part of the last join, which sees a quarter.
+PART_GRAMS = 1_000_000
 #: Pairs that are looked at together.
 PAIRS = 1 << 21
 
@@ -102,13 +109,18 @@ def block_keys(grams: np.ndarray, doc: np.ndarray, size: np.ndarray, band: np.nd
     return np.where(out == 0, np.uint64(0), mix(out + mix(salt + np.uint64(1))))
 
 
-def marks(grams: np.ndarray, doc: np.ndarray, count: int) -> np.ndarray:
-    """A 64-bit mark of each set: one bit of the largest hash in each of 64 bins."""
+def marks(grams: np.ndarray, doc: np.ndarray, count: int, words: int = 1) -> np.ndarray:
+    """A mark of each set, ``words`` times 64 bits: one bit of the largest hash in each of as many bins.
+
+    Half of the bins in which two sets' largest hashes differ show it, and a
+    bin's differ with a chance of one minus the similarity.
+    """
+    bins = 64 * words
     mixed = mix(grams + np.uint64(0x632BE59BD9B4E019))
-    least = np.full(count * 64, np.uint64(0))
-    np.maximum.at(least, doc * 64 + (mixed & np.uint64(63)).astype(np.int64), mixed)
-    bits = (mix(least) & np.uint64(1)) * (least != 0)
-    return np.bitwise_or.reduce(bits.reshape(-1, 64) << np.arange(64, dtype=np.uint64), axis=1)
+    most = np.zeros(count * bins, np.uint64)
+    np.maximum.at(most, doc * bins + (mixed & np.uint64(bins - 1)).astype(np.int64), mixed)
+    bits = (mix(most) & np.uint64(1)) * (most != 0)
+    return np.bitwise_or.reduce(bits.reshape(-1, words, 64) << np.arange(64, dtype=np.uint64), axis=2)
 
 
 def sketches(grams: np.ndarray, doc: np.ndarray, size: np.ndarray) -> list[bytes]:
@@ -142,7 +154,7 @@ def _described(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             keys[own == below, 1] = 0
             keys = keys.reshape(len(size), -1)
             held = pa.ListArray.from_arrays(np.concatenate([[0], np.cumsum((keys != 0).sum(1))]).astype(np.int32), pa.array(keys[keys != 0].astype(np.int64)))
-            made = [pa.array(_class(grams, at)), pa.array(size), pa.array(marks(grams, doc, len(size)).astype(np.int64)), pa.array(sketches(grams, doc, size), pa.binary()), held]
+            made = [pa.array(_class(grams, at)), pa.array(size), pa.array(marks(grams, doc, len(size))[:, 0].astype(np.int64)), pa.array(sketches(grams, doc, size), pa.binary()), held]
             rest = batch.slice(row, len(size)).columns[1:]
             yield pa.RecordBatch.from_arrays([*rest, *made], [*batch.schema.names[1:], "class", "size", "mark", "sketch", "keys"])
 
@@ -275,7 +287,7 @@ def rarest(grams: np.ndarray, at: np.ndarray, common: tuple[np.ndarray, np.ndarr
     return grams[order[place < first[doc]]], np.concatenate([[0], np.cumsum(first)])
 
 
-_ENTRY = np.dtype([("key", "<u4"), ("class", "<i8"), ("component", "<i8"), ("size", "<u4"), ("place", "<u4")])
+_ENTRY = np.dtype([("key", "<u4"), ("class", "<i8"), ("component", "<i8"), ("size", "<u4"), ("place", "<u4"), ("mark", "<u8", 2)])
 
 
 def meetings(entries: np.ndarray, percent: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
@@ -309,6 +321,8 @@ def meetings(entries: np.ndarray, percent: int) -> Iterator[tuple[np.ndarray, np
         # All n-grams in common stand from the first shared one on.
         least = -(-percent * (size[a] + size[b]) // (100 + percent))
         fit = (np.minimum(size[a] - place[a], size[b] - place[b]) >= least) & (entries["component"][a] != entries["component"][b])
+        a, b = a[fit], b[fit]
+        fit = np.bitwise_count(entries["mark"][a] ^ entries["mark"][b]).sum(1) <= LAST_MARK_BITS
         one, two = entries["class"][a[fit]], entries["class"][b[fit]]
         pairs = np.unique(np.stack([np.minimum(one, two), np.maximum(one, two)], 1), axis=0)
         yield pairs[:, 0], pairs[:, 1]
@@ -321,17 +335,19 @@ def _left_apart(docs: DataFrame, named: DataFrame, percent: int) -> DataFrame:
     ``named`` has class, first_id, size and component.
     """
     count, total = named.agg(F.count("*"), F.sum("size")).first()
-    parts = int(((total or 0) / 4000) ** 0.5) + 1
+    parts = (total or 0) // PART_GRAMS + 1
     common = docs.sparkSession.sparkContext.broadcast(_common(docs, count))
 
     def looked_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for row, data, offsets in text_blocks(batch["text"]):
                 grams, at = gram_sets(data, offsets)
+                count = len(at) - 1
                 rare, start = rarest(grams, at, common.value, percent)
-                held = pa.Array.from_buffers(pa.large_binary(), len(at) - 1, [None, pa.py_buffer((start * 8).astype(np.int64)), pa.py_buffer(rare)])
-                names = pa.array(_class(grams, at))
-                yield pa.RecordBatch.from_arrays([batch["doc_id"].slice(row, len(at) - 1), names, held.cast(pa.binary())], ["doc_id", "of", "rare"])
+                held = pa.Array.from_buffers(pa.large_binary(), count, [None, pa.py_buffer((start * 8).astype(np.int64)), pa.py_buffer(rare)])
+                mark = marks(grams, np.repeat(np.arange(count), np.diff(at)), count, 2).astype(np.int64)
+                made = [pa.array(_class(grams, at)), pa.array(mark[:, 0]), pa.array(mark[:, 1]), held.cast(pa.binary())]
+                yield pa.RecordBatch.from_arrays([batch["doc_id"].slice(row, count), *made], ["doc_id", "of", "mark_0", "mark_1", "rare"])
 
     def dealt(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -343,6 +359,8 @@ def _left_apart(docs: DataFrame, named: DataFrame, percent: int) -> DataFrame:
             for name in ("class", "component", "size"):
                 entries[name] = np.repeat(batch[name].to_numpy(), length)
             entries["place"] = np.arange(len(mixed)) - np.repeat(np.cumsum(length) - length, length)
+            for k in (0, 1):
+                entries["mark"][:, k] = np.repeat(batch[f"mark_{k}"].to_numpy().view(np.uint64), length)
             part = (((mixed >> np.uint64(32)) * np.uint64(parts)) >> np.uint64(32)).astype(np.int64)
             order = np.argsort(part, kind="stable")
             edges = np.searchsorted(part[order], np.arange(parts + 1))
@@ -358,10 +376,10 @@ def _left_apart(docs: DataFrame, named: DataFrame, percent: int) -> DataFrame:
         a, b = (np.concatenate([*(f[k] for f in found), np.zeros(0, np.int64)]) for k in (0, 1))
         return pa.table({"a": a, "b": b})
 
-    schema = docs.select("doc_id").schema.add("of", "long").add("rare", "binary")
+    schema = docs.select("doc_id").schema.add("of", "long").add("mark_0", "long").add("mark_1", "long").add("rare", "binary")
     rare = docs.select("doc_id", "text").mapInArrow(looked_up, schema)
     one = rare.join(named, (F.col("of") == F.col("class")) & F.col("doc_id").eqNullSafe(F.col("first_id")))
-    entries = one.select("class", "component", "size", "rare").mapInArrow(dealt, "part long, entries binary")
+    entries = one.select("class", "component", "size", "mark_0", "mark_1", "rare").mapInArrow(dealt, "part long, entries binary")
     return entries.groupBy("part").applyInArrow(met, "a long, b long").distinct()
 
 
@@ -376,9 +394,10 @@ def near_duplicates(docs: DataFrame, percent: int = 75) -> DataFrame:
 
     The classes that share a key are not compared with each other but with one
     of them, so very many similar documents give no more pairs than documents.
-    First each class meets the likeliest of its keys' first classes. Then
-    classes that share a key and are still apart are compared with the key's
-    best linked class and two random ones. Pairs that their sketches leave open
+    First each class meets the likeliest of its keys' first classes. In each
+    later turn, a class that shares keys with others it is still apart from meets
+    two: the likeliest of the keys' best linked classes, and the likeliest of one
+    random class of each key. Pairs that their sketches leave open
     wait until a turn links hardly anything; those still apart are then compared
     by their texts. When this links hardly anything either, all pairs of classes
     that are still apart and share a rare n-gram are judged, so none is missed.
@@ -424,36 +443,39 @@ def near_duplicates(docs: DataFrame, percent: int = 75) -> DataFrame:
         state = scratch.keep(state, "key-states")
         scratch.drop(held)
         hub = lambda order: F.max(F.struct(order.alias("order"), "class", "component", "mark"))
-        chance = lambda n: F.xxhash64("key", "class", F.lit(2 * turn + n))
         mixed = state.groupBy("key").agg(
             F.min("component").alias("low"),
             F.max("component").alias("high"),
             hub(F.col("degree")).alias("best"),
-            hub(chance(0)).alias("any"),
-            hub(chance(1)).alias("other"),
+            hub(F.xxhash64("key", "class", F.lit(turn))).alias("any"),
         )
         # Keys whose classes are all linked by now have done their work.
         left = scratch.keep(state.join(mixed.filter("low < high").drop("low", "high"), "key"), "key-members")
         scratch.drop(state)
         members, held = left.select("key", "class", "mark"), left
-        apart = None
-        for name in ("best", "any", "other"):
-            far = left.select("class", "mark", "component", f"{name}.component", f"{name}.class", f"{name}.mark")
-            far = far.toDF("class", "mark", "component", "of", "hub", "hub_mark").filter((F.col("component") != F.col("of")) & (away <= MARK_BITS))
-            far = far.select(F.least("class", "hub").alias("a"), F.greatest("class", "hub").alias("b"))
-            apart = far if apart is None else apart.union(far)
+        likeliest = []
+        for name in ("best", "any"):
+            far = F.bit_count(F.col("mark").bitwiseXOR(F.col(f"{name}.mark")))
+            fit = (F.col("component") != F.col(f"{name}.component")) & (far <= MARK_BITS)
+            likeliest.append(F.min(F.when(fit, F.struct(far.alias("far"), F.col(f"{name}.class").alias("hub")))))
+        partners = left.groupBy("class").agg(F.array(*likeliest).alias("to")).select("class", F.explode("to.hub").alias("hub")).filter("hub IS NOT NULL")
+        apart = partners.select(F.least("class", "hub").alias("a"), F.greatest("class", "hub").alias("b"))
         apart = scratch.keep(apart.distinct().join(tested, ["a", "b"], "left_anti"), "pairs")
         tested = tested.union(apart)
         seen = scratch.keep(_judged(apart, classes, percent), "judged-pairs")
         new = seen.filter("sure = 1").select("a", "b")
         unsure = unsure.union(seen.filter("sure IS NULL").select("a", "b"))
         # Turns that hardly link anything cost more than they save the last join.
-        if FEW * new.count() <= apart.count():
+        least = apart.count() / FEW
+        if new.count() <= least:
             open_pairs = scratch.keep(_apart(unsure, labels), "open-pairs")
             if open_pairs.isEmpty():
                 break
             new, unsure = new.union(_compared(open_pairs, classes, docs, percent, scratch)), open_pairs.limit(0)
-            if FEW * new.count() <= open_pairs.count():
+            if new.count() <= least:
+                links = links.union(new)
+                scratch.drop(labels)
+                labels = components(links, scratch)
                 break
         links = links.union(new)
         scratch.drop(labels)
