@@ -11,7 +11,9 @@ reach of a part of another role meets its own.
 
 from __future__ import annotations
 
+import bisect
 import hashlib
+import heapq
 import math
 import re
 from collections import Counter
@@ -67,32 +69,37 @@ def weak_parts(text: str) -> list[tuple[str, int, int]]:
     return found + [("weak_secret", *m.span()) for m in _RANDOM.finditer(text) if random_looking(m[0])]
 
 
+def _follows(parts: list[tuple[int, int, int, str]]) -> list[bool]:
+    """Whether each (start, end, scope, role), in order of start, has a part of another role shortly before it.
+
+    Only parts that end before it starts count: a link and a piece of the same
+    link say nothing about each other.
+    """
+    open_parts: list[tuple[int, int, str]] = []
+    ended: dict[tuple[int, str], int] = {}
+    found = []
+    for start, end, scope, role in parts:
+        while open_parts and open_parts[0][0] <= start:
+            at, *where = heapq.heappop(open_parts)
+            ended[tuple(where)] = at
+        others = (ended.get((scope, r)) for r in set(ROLES.values()) - {role})
+        found.append(any(at is not None and start - at <= 2 * REACH for at in others))
+        heapq.heappush(open_parts, (end, scope, role))
+    return found
+
+
 def linked(text: str, base: list[tuple[str, int, int]], weak: list[tuple[str, int, int]]) -> list[tuple[str, int, int]]:
-    """The weak parts that another role's part meets in their scope.
+    """The weak parts that another role's part meets in their scope, without overlapping it.
 
     One sweep in each direction keeps the nearest part of every role, so the
-    join is linear in the number of parts.
+    join does not compare all parts of a scope.
     """
-    parts = sorted(base + weak, key=lambda s: s[1:])
     breaks = [m.start() for m in _SCOPE.finditer(text)]
-    met: set[tuple[str, int, int]] = set()
-    near: dict[str, int] = {}
-    scope = 0
-    for part in parts:
-        while scope < len(breaks) and breaks[scope] < part[1]:
-            scope += 1
-            near = {}
-        if any(role != ROLES[part[0]] and part[1] - end <= 2 * REACH for role, end in near.items()):
-            met.add(part)
-        near[ROLES[part[0]]] = max(part[2], near.get(ROLES[part[0]], 0))
-    near, scope = {}, len(breaks)
-    for part in reversed(parts):
-        while scope and breaks[scope - 1] >= part[1]:
-            scope -= 1
-            near = {}
-        if any(role != ROLES[part[0]] and start - part[2] <= 2 * REACH for role, start in near.items()):
-            met.add(part)
-        near[ROLES[part[0]]] = part[1]
+    parts = [(start, end, bisect.bisect_left(breaks, start), ROLES[kind], (kind, start, end)) for kind, start, end in base + weak]
+    met = set()
+    for way in (parts, [(-end, -start, *rest) for start, end, *rest in parts]):
+        way = sorted(way)
+        met |= {p[4] for p, near in zip(way, _follows([p[:4] for p in way])) if near}
     return [part for part in weak if part in met]
 
 
