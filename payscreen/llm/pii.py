@@ -75,7 +75,7 @@ def patterns(text: str) -> dict[str, list[Span]]:
 
 _TOKEN = re.compile(r"[^\W\d_]+|[0-9]+|[^\w\s]|_")
 # Personal data that the tagger knows holds a digit or some form of @.
-_MARK = re.compile(r"[0-9]+|@|[\[({]\s?at\s?[\])}]|\bat\s[\w.-]+\s(?:dot|\.)\s", re.ASCII)
+_MARK = re.compile(r"[0-9]+|@|[\[({]\s?at\s?[\])}]|\bat\s[\w.-]+\s(?:dot|\.)\s", re.ASCII | re.IGNORECASE)
 #: Characters around a mark that the tagger reads.
 REACH = 40
 
@@ -173,7 +173,7 @@ def plausible(kind: str, text: str, start: int, end: int) -> bool:
     """Whether a span that the tagger chose has the parts that its kind needs."""
     span = text[start:end]
     if kind == "likely_email":
-        return bool(re.search(r"@|\bat\b", span)) and bool(re.search(r"\w[^\w]*\.[^\w]*\w|\bdot\b", span)) and "\n" not in span
+        return bool(re.search(r"@|\bat\b", span, re.IGNORECASE)) and bool(re.search(r"\w[^\w]*\.[^\w]*\w|\bdot\b", span, re.IGNORECASE)) and "\n" not in span
     if re.search(r"[^\W\d]", span) or text[max(0, start - 1) : start].isalnum() or text[end : end + 1].isalnum():
         return False
     digits, numbers = _digits(span), re.findall("[0-9]+", span)
