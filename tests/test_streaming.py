@@ -181,3 +181,15 @@ def test_rerun_on_same_checkpoints_repeats_nothing(spark, data_dir, scratch):
     csv_work = f"{scratch}/csv"
     once = streams.write_window_stats_csv(spark, folder, csv_work).count()
     assert streams.write_window_stats_csv(spark, folder, csv_work).count() == once
+
+
+def test_tables_stored_as_folders_are_streamed(spark, scratch):
+    for rows in ([message(i, f"10:00:{i:02d}", 20000.0) for i in range(7)], [message(7, "12:00:00", 1.0)]):
+        land(spark, f"{scratch}/in/tx_messages.parquet", rows)
+    (session,) = streams.stream_customer_sessions(spark, f"{scratch}/in").collect()
+    assert (session.customer, session.transactions) == ("c1", 7)
+
+
+def test_streams_without_input_give_no_rows(spark, scratch):
+    land(spark, f"{scratch}/in/tx_messages.parquet", [])
+    assert streams.stream_customer_sessions(spark, f"{scratch}/in").collect() == []
