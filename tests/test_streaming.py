@@ -186,10 +186,13 @@ def test_rerun_on_same_checkpoints_repeats_nothing(spark, data_dir, scratch):
 def test_tables_stored_as_folders_are_streamed(spark, scratch):
     for rows in ([message(i, f"10:00:{i:02d}", 20000.0) for i in range(7)], [message(7, "12:00:00", 1.0)]):
         land(spark, f"{scratch}/in/tx_messages.parquet", rows)
+    (alert,) = streams.stream_window_alerts(spark, f"{scratch}/in").collect()
+    assert (alert.window_start, alert.rejected_count) == (dt.datetime(2024, 1, 1, 10), 7)
     (session,) = streams.stream_customer_sessions(spark, f"{scratch}/in").collect()
     assert (session.customer, session.transactions) == ("c1", 7)
 
 
 def test_streams_without_input_give_no_rows(spark, scratch):
     land(spark, f"{scratch}/in/tx_messages.parquet", [])
+    assert streams.stream_window_alerts(spark, f"{scratch}/in").collect() == []
     assert streams.stream_customer_sessions(spark, f"{scratch}/in").collect() == []
