@@ -3,6 +3,7 @@
 import hashlib
 import os
 import random
+import tracemalloc
 from collections import Counter
 
 import sentencepiece
@@ -72,3 +73,18 @@ def test_without_texts(spark):
     assert token_links.link_tokens(empty).collect() == []
     blank = spark.createDataFrame([(None, None), (1, "")], "doc_id bigint, text string")
     assert [(r.n_a, r.n_links, r.groups_sha256, r.count_sum) for r in token_links.link_tokens(blank).collect()] == [(0, 0, "", 0)] * 2
+
+
+def test_remembered_windows_take_little_room():
+    rng = random.Random(6)
+    # Words made up for the test, so that hardly any window recurs.
+    words = [" ".join("".join(rng.choices("aeioubdgklmnprst", k=9)) for _ in range(500)) for _ in range(20)]
+    with open(f"{FOLDER}/piece_bpe_32k.model", "rb") as file:
+        aligner = token_links.Aligner(token_links.byte_tokens(f"{FOLDER}/byte_bpe_50k.json"), file.read())
+    aligner.block(words[:1])
+    tracemalloc.start()
+    before = len(aligner.groups)
+    aligner.block(words[1:])
+    taken = tracemalloc.get_traced_memory()[0]
+    tracemalloc.stop()
+    assert taken < 500 * (len(aligner.groups) - before)
