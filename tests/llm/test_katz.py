@@ -6,6 +6,7 @@ import re
 from collections import Counter
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import functions as F
 
@@ -78,26 +79,40 @@ def test_followers_add_up_to_one_however_they_are_spread():
     rng, n = random.Random(4), 50
     walk = [*range(n), *[rng.randrange(n) ** 2 // n for _ in range(4000)]]
     drawn, seen = Counter(zip(walk, walk[1:] + walk[:1])), np.bincount([*walk, n]) - np.eye(n + 1, dtype=int)[n]
-    table = np.zeros((2, katz.SECTIONS, 7))
-    for w, c in enumerate(seen):
-        table[:, w % katz.SECTIONS, min(c, 6)] += 1, c
+    table = np.zeros((2, 7))
+    for c in seen:
+        table[:, min(c, 6)] += 1, c
     model = katz.Words(table)
     first, second = np.divmod(np.arange((n + 1) ** 2), n + 1)
     times = np.array([drawn[h, w] for h, w in zip(first.tolist(), second.tolist())])
     for parts in (1, 4, 30):
         place, spread = katz._place(first, second, seen[first], seen[second], model, parts)
-        total = np.zeros(n + 1)
+        total, rows, known = np.zeros(n + 1), {}, []
         for part in np.unique(place):
             here = np.flatnonzero(place == part)
             one = np.ones(len(here))
             columns = first[here], seen[first[here]], one, second[here], seen[second[here]], np.arange(len(here)), times[here], one, katz._steps(np.arange(len(here)))
             row = katz._row(katz._PAIRS, [int(part), 0, *[katz._packed(c) for c in columns], np.zeros(0), np.zeros(0, np.int32)])
-            score = katz._scores(model, parts)(pa.Table.from_batches([row]))["score"][0].as_py()
-            score = katz._unpacked(score) * katz.UNIT
+            rows[part] = pa.Table.from_batches([row]), here
+            known.append(katz._followed(model, parts)(rows[part][0]).to_pandas())
+        known = pd.concat(known)
+        known[katz._SUMS] = known.groupby("word", dropna=False)[katz._SUMS].transform("sum")
+        for part, (row, here) in rows.items():
+            told = pa.Table.from_pandas(known[known["part"] == part].astype({"word": "Int64"}), preserve_index=False)
+            score = katz._unpacked(katz._scores(model)(row, told)["score"][0].as_py()) * katz.UNIT
             total += np.bincount(first[here], 10**score, n + 1)
         assert np.allclose(total, 1, rtol=1e-8) and (spread.max() > 1) == (parts > 1)
 
 
+def test_scores_do_not_depend_on_the_number_of_parts(spark, monkeypatch):
+    rng = random.Random(3)
+    rows = [(i, " ".join(f"w{int(rng.paretovariate(0.7)) % 300}" for _ in range(60)), 0) for i in range(90)]
+    whole = scored(spark, rows)
+    monkeypatch.setattr(katz, "PART", 300)
+    spread = scored(spark, rows)
+    assert all(math.isclose(whole[i].score, spread[i].score, rel_tol=1e-7) for i in whole)
+
+
 def test_held_out_texts_score_better_than_by_single_words(spark):
     rng = random.Random(1)
     after = {w: rng.sample(range(200), 4) for w in range(200)}
