@@ -1,7 +1,10 @@
 """Streaming window statistics: closing, late data, restarts and the ledger."""
 
 import datetime as dt
+import glob
 import json
+import os
+import shutil
 
 from pyspark.sql import functions as F
 
@@ -192,6 +195,14 @@ def test_tables_stored_as_folders_are_streamed(spark, scratch):
     assert (session.customer, session.transactions) == ("c1", 7)
 
 
+def test_tables_stored_as_one_file_are_streamed(spark, scratch):
+    land(spark, f"{scratch}/table", [message(i, f"10:0{i}:00", 1.0) for i in range(3)])
+    (part,) = glob.glob(f"{scratch}/table/*.parquet")
+    os.mkdir(f"{scratch}/in")
+    shutil.copy(part, f"{scratch}/in/tx_messages.parquet")
+    assert streams.window_stats_stream(spark, f"{scratch}/in").count() == 2
+
+
 def test_streams_without_input_give_no_rows(spark, scratch):
     land(spark, f"{scratch}/in/tx_messages.parquet", [])
     assert streams.stream_window_alerts(spark, f"{scratch}/in").collect() == []
