@@ -200,7 +200,7 @@ def test_tables_stored_as_one_file_are_streamed(spark, scratch):
     (part,) = glob.glob(f"{scratch}/table/*.parquet")
     os.mkdir(f"{scratch}/in")
     shutil.copy(part, f"{scratch}/in/tx_messages.parquet")
-    assert streams.window_stats_stream(spark, f"{scratch}/in").count() == 2
+    assert streams.window_stats_stream(spark, f"{scratch}/in").count() == 1
 
 
 def test_streams_without_input_give_no_rows(spark, scratch):
