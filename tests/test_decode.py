@@ -119,6 +119,27 @@ def test_event_time_forms(spark, text, expected):
     assert got == expected
 
 
+def test_chosen_columns_equal_those_of_a_full_decode(spark):
+    # Payloads made up for this test, some of them damaged.
+    payloads = [
+        '{"id": "a", "timestamp": "2024-03-01T10:00:00", "amount": 12.5}',
+        '{"id": "a", "timestamp": "2024-03-01T10:00:00", "amount": NaN} \n\t',
+        '{"id": "{}", "timestamp": 5, "amount": "12.5"}',
+        '{"id": {"é": {}}, "timestamp": "t", "amount": 1}',
+        '{"id": "a", "amount": 1}}',
+        '{"id": "a", "amount": 1} x',
+        "[]",
+        None,
+    ]
+    rows = envelope(spark, [(i, "transactions", p) for i, p in enumerate(payloads)])
+    chosen = decode_transactions(rows, ["timestamp", "amount"])
+    assert chosen.columns == [*rows.columns, "timestamp", "amount"]
+    got = chosen.select("seq", "timestamp", "amount").orderBy("seq").collect()
+    want = decode_transactions(rows).select("seq", "timestamp", "amount").orderBy("seq").collect()
+    assert repr(got) == repr(want)
+    assert [r.amount is not None for r in got] == [True, True, False, True, False, False, False, False]
+
+
 def test_decisions_keep_status_text(spark):
     rows = [
         (1, "decisiones", '{"id":"a","timestamp":"2024-03-01T00:00:00","tipo":"x","monto":5,"entidad_origen":"b","estado":"Aceptada "}'),
